@@ -15,17 +15,14 @@ NON_ASCII = r"[^\x00-\x7F]"
 def impute_means(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace NULL and NaN in ``columns`` by the mean of the column's other values.
 
-    The means come from one global aggregate (partial sums per task, one row
-    at the end), joined back as a one-row broadcast; a column without a usable
-    value stays NULL.  Columns are returned as DOUBLE.
+    The means come from one global aggregate (partial sums per task, a single
+    row at the end) and enter the projection as literals; a column without a
+    usable value stays NULL.  Columns are returned as DOUBLE.
     """
     usable = {c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in columns}
-    means = df.agg(*[F.avg(usable[c]).alias(f"_mean_{c}") for c in columns])
-    joined = df.crossJoin(F.broadcast(means))
-    filled = [F.coalesce(usable[c], F.col(f"_mean_{c}")).alias(c) for c in columns]
-    others = [c for c in df.columns if c not in set(columns)]
-    out = joined.select(*others, *filled)
-    return out.select(*[c for c in df.columns])
+    means = df.agg(*[F.avg(usable[c]).alias(c) for c in columns]).first().asDict()
+    filled = {c: F.coalesce(usable[c], F.lit(means[c]).cast("double")) for c in columns}
+    return df.withColumns(filled)
 
 
 def keep_typed_columns(df: DataFrame, keep: Sequence[str], typed: Sequence[str]) -> DataFrame:
