@@ -2,8 +2,10 @@
 
 A fitted model has few centres (k), so they travel inside the plan as
 literals: every task computes the k squared distances of its rows without a
-join or shuffle.  ``array_min`` over ``struct(sq_distance, cluster)`` picks the
-smallest distance and, on equal distances, the lowest cluster index.
+join or shuffle.  ``least`` picks the smallest distance and a ``CASE`` over
+the centres in ascending cluster order names the first centre at that
+distance, so equal distances go to the lowest cluster index.  Both are
+primitive, code-generated expressions with no per-row allocation.
 """
 
 from __future__ import annotations
@@ -31,8 +33,10 @@ def nearest_centre(coords: Sequence[Column], centres: Sequence[tuple[int, Sequen
     """
     if not centres:
         raise ValueError("a model needs at least one centre")
-    candidates = [
-        F.struct(squared_distance(coords, center).alias("sq_distance"), F.lit(int(cluster)).alias("cluster"))
-        for cluster, center in centres
-    ]
-    return F.array_min(F.array(*candidates))
+    ordered = sorted(centres, key=lambda cc: cc[0])
+    distances = [squared_distance(coords, center) for _, center in ordered]
+    best = distances[0] if len(distances) == 1 else F.least(*distances)
+    cluster = F.when(distances[0] == best, F.lit(int(ordered[0][0])))
+    for (c, _), d in zip(ordered[1:], distances[1:]):
+        cluster = cluster.when(d == best, F.lit(int(c)))
+    return F.struct(best.alias("sq_distance"), cluster.alias("cluster"))

@@ -57,32 +57,30 @@ class FitResult:
     cost: float
 
 
-def _update_aggregates(models: Sequence[ClusterModel], coords: Sequence[str]) -> list[Column]:
-    exprs = []
-    for s, model in enumerate(models):
-        cluster = nearest(model, coords).getField("cluster")
-        for c in model.clusters:
-            member = cluster == F.lit(c)
-            exprs.append(F.count_if(member).alias(f"n_{s}_{c}"))
-            for d, name in enumerate(coords):
-                exprs.append(F.sum(F.when(member, F.col(name))).alias(f"s_{s}_{c}_{d}"))
-    return exprs
-
+def _with_nearest(points: DataFrame, models: Sequence[ClusterModel], coords: Sequence[str]) -> DataFrame:
+    """Points with ``_c{s}`` and ``_d{s}``: nearest cluster and squared distance under model s.
 
-def _cost_aggregates(models: Sequence[ClusterModel], coords: Sequence[str]) -> list[Column]:
-    exprs = []
+    Each model's nearest-centre expression is computed once per row in a
+    projection; the aggregates then only compare small integers.
+    """
+    cols = [F.col(c) for c in coords]
     for s, model in enumerate(models):
         near = nearest(model, coords)
-        exprs.append(F.sum(near.getField("sq_distance")).alias(f"cost_{s}"))
-        for c in model.clusters:
-            exprs.append(F.count_if(near.getField("cluster") == F.lit(c)).alias(f"n_{s}_{c}"))
-    return exprs
+        cols += [near.getField("cluster").alias(f"_c{s}"), near.getField("sq_distance").alias(f"_d{s}")]
+    return points.select(*cols)
 
 
 def lloyd_step(points: DataFrame, models: Sequence[ClusterModel],
                coords: Sequence[str] = POINT) -> list[ClusterModel]:
     """One Lloyd update of every model in ``models``, computed in one pass."""
-    row = points.agg(*_update_aggregates(models, coords)).first().asDict()
+    exprs = []
+    for s, model in enumerate(models):
+        for c in model.clusters:
+            member = F.col(f"_c{s}") == F.lit(c)
+            exprs.append(F.count_if(member).alias(f"n_{s}_{c}"))
+            for d, name in enumerate(coords):
+                exprs.append(F.sum(F.when(member, F.col(name))).alias(f"s_{s}_{c}_{d}"))
+    row = _with_nearest(points, models, coords).agg(*exprs).first().asDict()
     updated = []
     for s, model in enumerate(models):
         centres = []
@@ -99,7 +97,12 @@ def lloyd_step(points: DataFrame, models: Sequence[ClusterModel],
 def final_costs(points: DataFrame, models: Sequence[ClusterModel],
                 coords: Sequence[str] = POINT) -> list[tuple[dict[int, int], float]]:
     """Sizes and total cost of the final assignment of each model, in one pass."""
-    row = points.agg(*_cost_aggregates(models, coords)).first().asDict()
+    exprs = []
+    for s, model in enumerate(models):
+        exprs.append(F.sum(F.col(f"_d{s}")).alias(f"cost_{s}"))
+        for c in model.clusters:
+            exprs.append(F.count_if(F.col(f"_c{s}") == F.lit(c)).alias(f"n_{s}_{c}"))
+    row = _with_nearest(points, models, coords).agg(*exprs).first().asDict()
     out = []
     for s, model in enumerate(models):
         sizes = {c: int(row[f"n_{s}_{c}"]) for c in model.clusters}

@@ -12,17 +12,17 @@ from fleetseg.operators.clustering import assign
 from fleetseg.operators.lines import assess_lines, valid_points
 from fleetseg.operators.records import score_records
 from fleetseg.sources.models import ClusterModel, load_model
-from fleetseg.sources.tables import read_table
+from fleetseg.sources.tables import read_table, spread_small_input
 
 LINES, RECORDS, DESCRIPTOR, MODELS = "vehicle_lines", "vehicle_records", "vehicle_schema", "cluster_models"
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, LINES)
+    return spread_small_input(read_table(spark, folder, LINES))
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, RECORDS)
+    return spread_small_input(read_table(spark, folder, RECORDS))
 
 
 def descriptor(spark: SparkSession, folder: str) -> DataFrame:
