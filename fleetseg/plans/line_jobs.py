@@ -19,7 +19,8 @@ from fleetseg.operators.lines import (DROPPED, assess_lines, rejected_lines, rep
                                       split_lines, typed_lines, valid_points)
 from fleetseg.operators.reports import best_cluster, count_by, ranking_order, stage_count_columns, top_n
 from fleetseg.plans import inputs
-from fleetseg.plans.sql_text import ASSESSED_LINES_CTE, LATEST_MODEL_CTE, assign_cte, integer
+from fleetseg.plans.sql_text import (ASSESSED_LINES_CTE, LATEST_MODEL_CTE, REPAIRED_LINES_CTE, SPLIT_FIELDS,
+                                     assessed_lines_cte, assign_cte, integer, number, year)
 from fleetseg.session import new_work_folder
 from fleetseg.sources.descriptor import field_specs
 
@@ -41,11 +42,39 @@ def typed_scan_vehicle_lines(spark: SparkSession, folder: str) -> DataFrame:
     return typed.select("line_id", *[s.name for s in specs], "bad_fields")
 
 
+def _typed_sql() -> str:
+    def typed(i: int, name: str) -> tuple[str, str]:
+        text = f"fields[{i + 1}]"
+        if name == "year":
+            return year(text), text
+        if name == "engine_capacity":
+            return integer(text), text
+        if 11 <= i <= 25:
+            return number(text), text
+        return text, ""
+
+    cols, flags = [], []
+    for i, name in enumerate(L.VEHICLE_FIELDS):
+        value, text = typed(i, name)
+        cols.append(f"{value} AS {name}")
+        if text:
+            flags.append(f"CASE WHEN {text} IS NOT NULL AND {value} IS NULL THEN '{name}' END")
+    return (f"SELECT line_id, {', '.join(cols)}, list_filter([{', '.join(flags)}], lambda x: x IS NOT NULL) "
+            f"AS bad_fields FROM (SELECT line_id, {SPLIT_FIELDS} AS fields FROM vehicle_lines) "
+            f"WHERE len(fields) = {L.WIDTH}")
+
+
+TYPED_SCAN_VEHICLE_LINES_SQL = _typed_sql()
+
+
 def repair_ragged_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines with exactly one field too many lose the field after the description."""
     return repair_ragged(inputs.lines(spark, folder)).select("line_id", "line", "repaired")
 
 
+REPAIR_RAGGED_LINES_SQL = f"WITH {REPAIRED_LINES_CTE} SELECT line_id, line, repaired FROM repaired_lines"
+
+
 # ---------------------------------------------------------------- validation
 
 
@@ -230,6 +259,10 @@ def rank_from_repaired_lines(spark: SparkSession, folder: str, model_id: int | N
     return rank_lines(repaired, spark, folder, model_id, cluster, n)
 
 
+RANK_FROM_REPAIRED_LINES_SQL = (f"WITH {REPAIRED_LINES_CTE}, {assessed_lines_cte('repaired_lines')}, "
+                                f"{LATEST_MODEL_CTE}, {assign_cte('valid_lines', 'assigned')} {_rank_sql('assigned')}")
+
+
 def rank_best_cluster_manufacturers(spark: SparkSession, folder: str, model_id: int | None = None,
                                     n: int = L.DEFAULT_TOP_N) -> DataFrame:
     """Pick the cluster with the lowest mean score per mean standard, then rank its makers.
@@ -257,3 +290,14 @@ SELECT (SELECT cluster FROM best) AS cluster,
 FROM (SELECT manufacturer, count(*) AS vehicle_count FROM assigned WHERE cluster = (SELECT cluster FROM best)
       GROUP BY manufacturer ORDER BY vehicle_count DESC, manufacturer LIMIT {L.DEFAULT_TOP_N})"""
 
+
+
+# Valid lines per nearest cluster of the latest model, 0 for empty clusters.
+CLUSTER_SIZES_FROM_LINES_SQL = f"""{_ASSIGNED_LINES}
+SELECT c.cluster, count(a.cluster) AS size
+FROM (SELECT DISTINCT cluster FROM cluster_models WHERE model_id = (SELECT model_id FROM latest_model)) c
+LEFT JOIN assigned a ON a.cluster = c.cluster GROUP BY c.cluster"""
+
+# Every valid line with its point, nearest cluster of the latest model and distance.
+ASSIGNED_VALID_LINES_SQL = (f"{_ASSIGNED_LINES} SELECT line_id, manufacturer, standard, score, cluster, "
+                            f"sq_distance FROM assigned")

@@ -40,10 +40,11 @@ SPLIT_FIELDS = (
     f"|| substr(t, length(regexp_extract(t, {_q(QUOTED_BODY)}, 1)) + 3) ELSE t END, ''))"
 )
 
-# Every raw line with fields, outcome, reason and point (CTE chain ending in ``assessed``).
-ASSESSED_LINES_CTE = f"""
+def assessed_lines_cte(source: str = "vehicle_lines") -> str:
+    """Every raw line of ``source`` with fields, outcome, reason and point (CTE chain)."""
+    return f"""
 split AS (
-  SELECT *, {SPLIT_FIELDS} AS fields FROM vehicle_lines
+  SELECT *, {SPLIT_FIELDS} AS fields FROM {source}
 ),
 named AS (
   SELECT *, CAST(len(fields) AS INTEGER) AS n_fields,
@@ -88,6 +89,29 @@ valid_lines AS (
   FROM assessed WHERE kept AND reason IS NULL
 )"""
 
+
+ASSESSED_LINES_CTE = assessed_lines_cte()
+
+# The 28-field lines of ``vehicle_lines`` with their sixth field removed (CTE ``repaired_lines``).
+REPAIRED_LINES_CTE = f"""
+raw_tokens AS (
+  SELECT *, regexp_extract_all(',' || line, {_q(FIELD_TOKEN)}, 0) AS tokens FROM vehicle_lines
+),
+repaired_lines AS (
+  SELECT * EXCLUDE (tokens, line),
+    CASE WHEN len(tokens) = {L.WIDTH + 1}
+         THEN substr(array_to_string(list_concat(tokens[1:{L.position('euro_standard')}],
+                                                 tokens[{L.position('euro_standard') + 2}:]), ''), 2)
+         ELSE line END AS line,
+    COALESCE(len(tokens) = {L.WIDTH + 1}, false) AS repaired
+  FROM raw_tokens
+)"""
+
+
+def year(expr: str) -> str:
+    """DuckDB expression: the INT year of text ``expr`` written as four digits."""
+    return f"(CASE WHEN regexp_matches({expr}, '^ *[0-9]{{4}} *$') THEN TRY_CAST(trim({expr}) AS INTEGER) END)"
+
 # Valid typed records with their point (CTE chain ending in ``scored``); ``rid`` numbers input rows.
 def scored_records_cte(factors=L.SCORE_FACTORS) -> str:
     return f"""

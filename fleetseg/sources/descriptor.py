@@ -85,3 +85,13 @@ def typed_columns(specs: list[FieldSpec], fields: Column) -> tuple[list[Column],
         flags.append(F.when(failed, F.lit(spec.name)))
     bad = F.array_compact(F.array(*flags)) if flags else F.array().cast("array<string>")
     return columns, bad.alias("bad_fields")
+
+
+SCHEMA_FROM_DESCRIPTOR_SQL = """SELECT CAST(position AS INTEGER) AS position, field_id AS column_name,
+  CASE WHEN field_type = 'string' AND format IS NULL THEN 'STRING'
+       WHEN field_type = 'integer' AND format IS NULL THEN 'INT'
+       WHEN field_type = 'number' AND format IS NULL THEN 'DOUBLE'
+       WHEN field_type = 'date' AND format = 'YYYY' THEN 'INT'
+       ELSE error('unsupported field type or format') END AS spark_type,
+  label, description
+FROM vehicle_schema"""
