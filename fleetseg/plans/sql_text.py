@@ -174,3 +174,57 @@ def assign_cte(source: str, name: str, centres: str = "centres") -> str:
   FROM {name}_with
 ),
 {name} AS (SELECT * EXCLUDE (_cl, _near), _near.cluster AS cluster, _near.d AS sq_distance FROM {name}_near)"""
+
+
+def _near(points: str, centres: str) -> str:
+    return (f"list_min(list_transform({centres}.cl, lambda z: {{'d': ({points}.standard - z.cx) * "
+            f"({points}.standard - z.cx) + ({points}.score - z.cy) * ({points}.score - z.cy), "
+            f"'cluster': z.cluster}}))")
+
+
+def lloyd_cte(points: str, start_models: str, iterations: int = 10) -> str:
+    """CTE chain ending in ``fitted``: exact Lloyd updates from every start model.
+
+    ``points`` names a relation with ``standard, score``; ``start_models`` is
+    a predicate on ``cluster_models``.  ``fitted`` has one row per start model
+    and cluster: ``model_id, cluster, center_standard, center_score, size,
+    cost``.  A centre without points keeps its place.
+    """
+    parts = [f"""
+c0 AS (
+  SELECT model_id, list({{'cluster': cluster, 'cx': center[1], 'cy': center[2]}} ORDER BY cluster) AS cl
+  FROM (SELECT DISTINCT model_id, cluster, center FROM cluster_models WHERE {start_models}) GROUP BY model_id
+)"""]
+    for i in range(iterations + 1):
+        parts.append(f"""
+a{i} AS (SELECT c.model_id, p.standard, p.score, {_near('p', 'c')} AS near FROM {points} p JOIN c{i} c ON true)""")
+        if i == iterations:
+            break
+        parts.append(f"""
+m{i} AS (SELECT model_id, near.cluster AS cluster, sum(standard) / count(*) AS cx, sum(score) / count(*) AS cy
+        FROM a{i} GROUP BY model_id, near.cluster),
+c{i + 1} AS (
+  SELECT o.model_id, list({{'cluster': o.cluster, 'cx': COALESCE(m.cx, o.cx), 'cy': COALESCE(m.cy, o.cy)}}
+                          ORDER BY o.cluster) AS cl
+  FROM (SELECT model_id, unnest(cl, recursive := true) FROM c{i}) o
+  LEFT JOIN m{i} m ON m.model_id = o.model_id AND m.cluster = o.cluster
+  GROUP BY o.model_id
+)""")
+    n = iterations
+    parts.append(f"""
+fitted AS (
+  SELECT o.model_id, o.cluster, o.cx AS center_standard, o.cy AS center_score, COALESCE(s.size, 0) AS size, t.cost
+  FROM (SELECT model_id, unnest(cl, recursive := true) FROM c{n}) o
+  LEFT JOIN (SELECT model_id, near.cluster AS cluster, count(*) AS size FROM a{n} GROUP BY model_id, near.cluster) s
+    ON s.model_id = o.model_id AND s.cluster = o.cluster
+  JOIN (SELECT model_id, sum(near.d) AS cost FROM a{n} GROUP BY model_id) t ON t.model_id = o.model_id
+)""")
+    return ",".join(parts)
+
+
+LATEST_START = "model_id = (SELECT model_id FROM cluster_models ORDER BY trained_at DESC, model_id DESC LIMIT 1)"
+FIVE_CENTRE_STARTS = "k = 5"
+
+# The winner of several fits: lowest cost, equal costs to the lowest model id.
+BEST_FIT_SELECT = """SELECT model_id AS start_model_id, cluster, center_standard, center_score, size, cost
+FROM fitted WHERE model_id = (SELECT model_id FROM fitted ORDER BY cost, model_id LIMIT 1)"""
