@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetseg import layout as L
-from fleetseg.functions.numbers import is_integer_text, parse_integer
+from fleetseg.functions.fence import fence
+from fleetseg.functions.numbers import is_finite, parse_integer
 from fleetseg.operators.scoring import left_product, point_columns, unified_cost
 
 
@@ -48,32 +49,49 @@ def product_column(factors: Sequence[str] = L.SCORE_FACTORS, cost: str = "fuel_c
     return left_product([F.col(c) for c in [*factors, cost]])
 
 
-def assess_records(records: DataFrame, factors: Sequence[str] = L.SCORE_FACTORS) -> DataFrame:
-    """Kept records with ``fuel_cost, standard, score, is_fallback, reject_reason``."""
+POINT_OUTPUTS = ("fuel_cost", "standard", "score", "is_fallback", "reject_reason")
+
+
+def assess_records(records: DataFrame, factors: Sequence[str] = L.SCORE_FACTORS,
+                   columns: Sequence[str] | None = None) -> DataFrame:
+    """Kept records with ``fuel_cost, standard, score, is_fallback, reject_reason``.
+
+    ``columns`` names the input and added columns to return (default: all).
+    The standard is parsed once and the point computed once per row; the
+    result passes an optimizer fence so that filters on the point or on the
+    nearest centre are evaluated on finished values instead of being copied
+    into the scan's filter.
+    """
     kept = kept_records(records)
-    std_text = F.col("euro_standard")
-    standard_ok = F.coalesce(is_integer_text(std_text), F.lit(False))
-    capacity_ok = F.coalesce(F.col("engine_capacity") != 0, F.lit(False))
-    point = point_columns([F.col(c) for c in factors], F.col("fuel_cost"),
-                          F.col("engine_capacity"), parse_integer(std_text))
-    reason = (F.when(~standard_ok, F.lit("standard"))
-              .when(~capacity_ok, F.lit("capacity"))
-              .when(~point["finite"], F.lit("not_finite")))
-    return (kept
-            .withColumn("reject_reason", reason)
-            .withColumn("standard", point["standard"])
-            .withColumn("score", point["score"])
-            .withColumn("is_fallback", point["is_fallback"]))
-
-
-def score_records(records: DataFrame, factors: Sequence[str] = L.SCORE_FACTORS) -> DataFrame:
+    staged = kept.withColumn("_std", parse_integer(F.col("euro_standard")))
+    point = point_columns([F.col(c) for c in factors], F.col("fuel_cost"), F.col("engine_capacity"),
+                          F.col("_std"))
+    pointed = staged.withColumns({"is_fallback": point["is_fallback"], "standard": point["standard"],
+                                  "score": point["score"]})
+    finite = F.coalesce(is_finite(F.col("fuel_cost")) & is_finite(F.col("score")), F.lit(False))
+    reason = (F.when(F.col("_std").isNull(), F.lit("standard"))
+              .when(~F.coalesce(F.col("engine_capacity") != 0, F.lit(False)), F.lit("capacity"))
+              .when(~finite, F.lit("not_finite")))
+    judged = pointed.withColumn("reject_reason", reason)
+    wanted = list(columns) if columns is not None else [*records.columns, *POINT_OUTPUTS]
+    return fence(judged.select(*wanted))
+
+
+def score_records(records: DataFrame, factors: Sequence[str] = L.SCORE_FACTORS,
+                  columns: Sequence[str] | None = None) -> DataFrame:
     """Valid kept records with their point; invalid ones are left out."""
-    return assess_records(records, factors).where(F.col("reject_reason").isNull())
+    wanted = list(columns) if columns is not None else [*records.columns, *POINT_OUTPUTS[:-1]]
+    assessed = assess_records(records, factors, [*wanted, "reject_reason"])
+    return assessed.where(F.col("reject_reason").isNull()).select(*wanted)
 
 
-def invalid_records(records: DataFrame, factors: Sequence[str] = L.SCORE_FACTORS) -> DataFrame:
+def invalid_records(records: DataFrame, factors: Sequence[str] = L.SCORE_FACTORS,
+                    columns: Sequence[str] | None = None) -> DataFrame:
     """Kept records whose point is undefined, with ``reject_reason``."""
-    return assess_records(records, factors).where(F.col("reject_reason").isNotNull())
+    wanted = list(columns) if columns is not None else [*records.columns, *POINT_OUTPUTS]
+    if "reject_reason" not in wanted:
+        wanted.append("reject_reason")
+    return assess_records(records, factors, wanted).where(F.col("reject_reason").isNotNull())
 
 
 def missing_factors(factors: Sequence[str] = L.SCORE_FACTORS) -> Column:

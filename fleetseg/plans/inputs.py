@@ -54,9 +54,18 @@ def assigned_lines(spark: SparkSession, folder: str, model_id: int | None = None
     return assign(valid_points(assessed_lines(spark, folder, POINT_COLUMNS, frame)), m), m
 
 
-def scored_records(spark: SparkSession, folder: str,
-                   factors: Sequence[str] = L.SCORE_FACTORS) -> DataFrame:
-    return score_records(records(spark, folder), factors)
+# Columns of scored records that the model jobs use.
+SCORED_COLUMNS = ("record_id", "manufacturer", "model", "year", "fuel_type", "co2",
+                  "fuel_cost", "standard", "score", "is_fallback")
+
+
+POINTS_ONLY = ("standard", "score")
+
+
+def scored_records(spark: SparkSession, folder: str, factors: Sequence[str] = L.SCORE_FACTORS,
+                   columns: Sequence[str] = SCORED_COLUMNS) -> DataFrame:
+    """Valid records with their point, carrying ``columns``."""
+    return score_records(records(spark, folder), factors, columns)
 
 
 def assigned_records(spark: SparkSession, folder: str,

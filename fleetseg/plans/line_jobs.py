@@ -10,13 +10,16 @@ a partial/final hash aggregate and the top ten a per-task top-n.
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetseg import layout as L
 from fleetseg.operators.clustering import assign, nearest
-from fleetseg.operators.lines import (DROPPED, assess_lines, rejected_lines, repair_ragged,
-                                      split_lines, typed_lines, valid_points)
+from fleetseg.operators.lines import (DROPPED, assess_lines, rejected_lines, repair_ragged, split_lines,
+                                      typed_lines)
 from fleetseg.operators.reports import best_cluster, count_by, ranking_order, stage_count_columns, top_n
 from fleetseg.plans import inputs
 from fleetseg.plans.sql_text import (ASSESSED_LINES_CTE, LATEST_MODEL_CTE, REPAIRED_LINES_CTE, SPLIT_FIELDS,
@@ -24,6 +27,73 @@ from fleetseg.plans.sql_text import (ASSESSED_LINES_CTE, LATEST_MODEL_CTE, REPAI
 from fleetseg.session import new_work_folder
 from fleetseg.sources.descriptor import field_specs
 
+LOG = logging.getLogger(__name__)
+
+# ---------------------------------------------------------------- one pass over raw lines
+
+STORED_COLUMNS = ("line_id", "source_file", "line_no", "line", "n_fields", "outcome", "reject_reason",
+                  "manufacturer", "fuel_cost", "standard", "score", "is_fallback")
+
+
+@dataclass(frozen=True)
+class StoredLines:
+    """Raw lines assessed once and written below ``path``, partitioned by outcome.
+
+    ``rejected`` is the quarantine (line text and reason); ``valid`` holds
+    the points.  Later steps read these compact columnar copies instead of
+    parsing the CSV again.
+    """
+
+    spark: SparkSession
+    path: str
+
+    @property
+    def all(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
+    @property
+    def valid(self) -> DataFrame:
+        return self.all.where(F.col("outcome") == "valid")
+
+    @property
+    def rejected(self) -> DataFrame:
+        return self.all.where(F.col("outcome") == "rejected")
+
+
+def store_assessed(lines: DataFrame, path: str) -> StoredLines:
+    """Assess every line once and write the result by outcome (the line text only for rejects)."""
+    assessed = assess_lines(lines, columns=STORED_COLUMNS)
+    (assessed.withColumn("line", F.when(F.col("outcome") == "rejected", F.col("line")))
+     .write.partitionBy("outcome").mode("errorifexists").parquet(path))
+    return StoredLines(lines.sparkSession, path)
+
+
+@dataclass(frozen=True)
+class RankingReport:
+    """Outputs of the ranking job."""
+
+    ranking: DataFrame
+    counts: dict
+    quarantine: DataFrame
+    model_id: int | None
+
+
+def run_ranking_job(lines: DataFrame, model, cluster: int = L.DEFAULT_CLUSTER, n: int = L.DEFAULT_TOP_N,
+                    work: str | None = None, drop_fallback: bool = False) -> RankingReport:
+    """The ranking job: assess the lines once (writing the quarantine), assign the valid
+    ones to the model's nearest centres, report the stage counts and rank the makers
+    of ``cluster``."""
+    spark = lines.sparkSession
+    stored = store_assessed(lines, work or new_work_folder(spark, "ranking-job"))
+    counts = stage_counts_frame(stored.all, model, cluster).first().asDict()
+    LOG.info("ranking job counts: %s", counts)
+    valid = stored.valid
+    if drop_fallback:
+        valid = valid.where(~F.col("is_fallback"))
+    ranking = rank_members(members(assign(valid, model), cluster), n)
+    return RankingReport(ranking, counts, quarantine_frame(stored.rejected), model.model_id)
+
+
 # ---------------------------------------------------------------- parsing
 
 
@@ -93,9 +163,13 @@ FROM assessed WHERE NOT width_ok OR NOT dropped"""
 
 
 def prepare_vehicle_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each valid line's feature point (standard, score), fuel cost and fallback flag."""
-    return valid_points(inputs.assessed_lines(spark, folder, inputs.POINT_COLUMNS)).select(
-        "line_id", "manufacturer", "fuel_cost", "standard", "score", "is_fallback")
+    """Each valid line's feature point (standard, score), fuel cost and fallback flag.
+
+    Lines without 27 fields and lines with an undefined point are written to
+    the quarantine of the same pass.
+    """
+    stored = store_assessed(inputs.lines(spark, folder), new_work_folder(spark, "prepared-lines"))
+    return stored.valid.select("line_id", "manufacturer", "fuel_cost", "standard", "score", "is_fallback")
 
 
 PREPARE_VEHICLE_LINES_SQL = f"""WITH {ASSESSED_LINES_CTE}
@@ -219,10 +293,7 @@ def rank_members(member_rows: DataFrame, n: int = L.DEFAULT_TOP_N) -> DataFrame:
 def rank_lines(lines_frame: DataFrame, spark: SparkSession, folder: str, model_id: int | None,
                cluster: int, n: int, drop_fallback: bool = False) -> DataFrame:
     model = inputs.model(spark, folder, model_id)
-    valid = valid_points(assess_lines(lines_frame, columns=inputs.POINT_COLUMNS))
-    if drop_fallback:
-        valid = valid.where(~F.col("is_fallback"))
-    return rank_members(members(assign(valid, model), cluster), n)
+    return run_ranking_job(lines_frame, model, cluster, n, drop_fallback=drop_fallback).ranking
 
 
 def rank_cluster_manufacturers(spark: SparkSession, folder: str, model_id: int | None = None,

@@ -36,7 +36,7 @@ KMEANS_ASSIGN_SQL = f"{_ASSIGNED} SELECT record_id, cluster, sq_distance FROM as
 def kmeans_cost(spark: SparkSession, folder: str, model_id: int | None = None) -> DataFrame:
     """The model's within-cluster sum of squared errors over all valid records."""
     model = inputs.model(spark, folder, model_id)
-    cost = model_cost(inputs.scored_records(spark, folder), model)
+    cost = model_cost(inputs.scored_records(spark, folder, columns=inputs.POINTS_ONLY), model)
     return cost.select(F.lit(model.model_id).cast("bigint").alias("model_id"), "n_points", "cost")
 
 

@@ -67,9 +67,10 @@ def score_and_quarantine(records: DataFrame, quarantine_path: str) -> DataFrame:
     part is returned from storage and the invalid part is the quarantine.
     """
     spark = records.sparkSession
-    assessed = assess_records(records).withColumn(
+    columns = [*SCORED_COLUMNS, "euro_standard", "engine_capacity", "reject_reason"]
+    assessed = assess_records(records, columns=columns).withColumn(
         "status", F.when(F.col("reject_reason").isNull(), F.lit("valid")).otherwise(F.lit("invalid")))
-    (assessed.select(*SCORED_COLUMNS, "euro_standard", "engine_capacity", "reject_reason", "status")
+    (assessed.select(*columns, "status")
      .write.partitionBy("status").mode("errorifexists").parquet(quarantine_path))
     stored = spark.read.parquet(quarantine_path)
     return stored.where(F.col("status") == "valid").select(*SCORED_COLUMNS)
@@ -87,7 +88,7 @@ SCORE_VEHICLE_RECORDS_SQL = (f"WITH {SCORED_RECORDS_CTE} SELECT record_id, manuf
 
 def feature_points(spark: SparkSession, folder: str) -> DataFrame:
     """Only the two-dimensional training points of all valid records."""
-    return inputs.scored_records(spark, folder).select("standard", "score")
+    return inputs.scored_records(spark, folder, columns=inputs.POINTS_ONLY)
 
 
 FEATURE_POINTS_SQL = f"WITH {SCORED_RECORDS_CTE} SELECT standard, score FROM scored"
@@ -95,7 +96,9 @@ FEATURE_POINTS_SQL = f"WITH {SCORED_RECORDS_CTE} SELECT standard, score FROM sco
 
 def fallback_points(spark: SparkSession, folder: str) -> DataFrame:
     """Valid records whose point fell back to (0, 0), with the names of the missing factors."""
-    return (inputs.scored_records(spark, folder).where(F.col("is_fallback"))
+    scored = inputs.scored_records(spark, folder, columns=["record_id", "manufacturer", "is_fallback",
+                                                           *L.SCORE_FACTORS])
+    return (scored.where(F.col("is_fallback"))
             .select("record_id", "manufacturer", missing_factors().alias("missing_factors")))
 
 
@@ -106,7 +109,8 @@ FALLBACK_POINTS_SQL = (f"WITH {SCORED_RECORDS_CTE} SELECT record_id, manufacture
 
 def quarantine_invalid_records(spark: SparkSession, folder: str) -> DataFrame:
     """Kept records whose point is undefined, with the first reason that applies."""
-    return invalid_records(inputs.records(spark, folder)).select(
+    return invalid_records(inputs.records(spark, folder),
+                           columns=["record_id", "euro_standard", "engine_capacity", "reject_reason"]).select(
         "record_id", "euro_standard", "engine_capacity", F.col("reject_reason").alias("reason"))
 
 
@@ -117,8 +121,8 @@ QUARANTINE_INVALID_RECORDS_SQL = (f"WITH {SCORED_RECORDS_CTE} SELECT record_id,
 def score_with_emission_factors(spark: SparkSession, folder: str) -> DataFrame:
     """The score with CO and NOx emissions added to the factor product."""
     factors = (*L.SCORE_FACTORS, *L.EMISSION_FACTORS)
-    return score_records(inputs.records(spark, folder), factors).select(
-        "record_id", "standard", "score", "is_fallback")
+    return score_records(inputs.records(spark, folder), factors,
+                         ["record_id", "standard", "score", "is_fallback"])
 
 
 SCORE_WITH_EMISSION_FACTORS_SQL = (f"WITH {scored_records_cte((*L.SCORE_FACTORS, *L.EMISSION_FACTORS))} "
