@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetseg.functions.geometry import nearest_centre
+from fleetseg.functions.geometry import nearest_centre, squared_distance
 from fleetseg.session import materialized
 from fleetseg.sources.models import ClusterModel
 
@@ -60,14 +60,27 @@ class FitResult:
 def _with_nearest(points: DataFrame, models: Sequence[ClusterModel], coords: Sequence[str]) -> DataFrame:
     """Points with ``_c{s}`` and ``_d{s}``: nearest cluster and squared distance under model s.
 
-    Each model's nearest-centre expression is computed once per row in a
-    projection; the aggregates then only compare small integers.
+    Built in three small projections (distances, their minimum, the first
+    cluster at the minimum) so that each generated method stays small enough
+    for the JIT compiler and every distance is computed once.
     """
     cols = [F.col(c) for c in coords]
+    distances, best, chosen = [], [], []
     for s, model in enumerate(models):
-        near = nearest(model, coords)
-        cols += [near.getField("cluster").alias(f"_c{s}"), near.getField("sq_distance").alias(f"_d{s}")]
-    return points.select(*cols)
+        names = []
+        for c, center in model.centres:
+            name = f"_d{s}_{c}"
+            distances.append(squared_distance(cols, center).alias(name))
+            names.append((c, name))
+        best.append((F.least(*[F.col(n) for _, n in names]) if len(names) > 1 else F.col(names[0][1]))
+                    .alias(f"_d{s}"))
+        pick = F.when(F.col(names[0][1]) == F.col(f"_d{s}"), F.lit(names[0][0]))
+        for c, n in names[1:]:
+            pick = pick.when(F.col(n) == F.col(f"_d{s}"), F.lit(c))
+        chosen.append(pick.alias(f"_c{s}"))
+    staged = points.select(*cols, *distances)
+    staged = staged.select("*", *best)
+    return staged.select(*cols, *chosen, *[F.col(f"_d{s}") for s in range(len(models))])
 
 
 def lloyd_step(points: DataFrame, models: Sequence[ClusterModel],
@@ -159,28 +172,33 @@ def vectors(points: DataFrame, coords: Sequence[str] = POINT, out: str = "featur
 
 
 def fit_seeded(points: DataFrame, k: int = 5, iterations: int = 10, seeds: Sequence[int] = (0,),
-               coords: Sequence[str] = POINT, materialize_points: bool = True) -> FitResult:
+               coords: Sequence[str] = POINT, materialize_points: bool = True,
+               concurrency: int = 4) -> FitResult:
     """Fit ``pyspark.ml`` k-means once per seed; keep the cheapest by recomputed cost.
 
-    The cost is recomputed against the final centres with :func:`model_cost`
-    (the ML summary's training cost refers to the last assignment, one update
-    earlier).  Degenerate inputs with fewer distinct points than ``k`` give
-    fewer centres.
+    The fits are independent Spark jobs and run ``concurrency`` at a time
+    from driver threads; the costs of all fitted models are then computed
+    against their final centres in one shared pass (the ML summary's cost
+    refers to the assignment before the last update).  Inputs with fewer
+    distinct points than ``k`` give fewer centres.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from pyspark.ml.clustering import KMeans
 
     def run(pts: DataFrame) -> FitResult:
         data = vectors(pts, coords)
-        best = None
-        for seed in seeds:
+
+        def fit(seed: int) -> ClusterModel:
             fitted = KMeans(k=k, maxIter=iterations, seed=int(seed), featuresCol="features").fit(data)
-            centres = tuple((i, tuple(float(v) for v in c)) for i, c in enumerate(fitted.clusterCenters()))
-            model = ClusterModel(centres, int(seed))
-            (sizes, cost), = final_costs(pts, [model], coords)
-            result = FitResult(int(seed), model, sizes, cost)
-            if best is None or result.cost < best.cost:
-                best = result
-        return best
+            return ClusterModel(tuple((i, tuple(float(v) for v in c))
+                                      for i, c in enumerate(fitted.clusterCenters())), int(seed))
+
+        with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(seeds)))) as pool:
+            models = list(pool.map(fit, seeds))
+        finals = final_costs(pts, models, coords)
+        results = [FitResult(int(seed), m, sizes, cost) for seed, m, (sizes, cost) in zip(seeds, models, finals)]
+        return min(results, key=lambda r: (r.cost, r.start_id))
 
     projected = points.select(*coords)
     if projected.isEmpty():
