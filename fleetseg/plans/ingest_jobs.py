@@ -135,30 +135,46 @@ class DeliveryLog:
         return self.spark.read.schema(schema).parquet(*paths)
 
 
-def arrival_batches(lines: DataFrame, unit: str = "yyyyMM") -> list[str]:
-    """Arrival batch names in ingestion order (one per ``unit`` of ``ingested_at``)."""
-    rows = lines.select(F.date_format("ingested_at", unit).alias("b")).distinct().collect()
-    return sorted(r.b for r in rows)
+STEP_MONTHS = {"year": 12, "quarter": 3, "month": 1}
 
 
-def ingest_in_batches(lines: DataFrame, specs: Sequence[FieldSpec], root: str, unit: str = "yyyyMM",
+def arrival_batches(lines: DataFrame, unit: str = "year") -> list[tuple[str, object, object]]:
+    """Arrival batches in ingestion order: ``(name, start, end)`` per ``unit`` of ``ingested_at``.
+
+    Only the distinct batch starts reach the driver (one per year, quarter or
+    month of deliveries).
+    """
+    starts = sorted(r.s for r in lines.select(F.date_trunc(unit, "ingested_at").alias("s")).distinct().collect())
+    step = STEP_MONTHS[unit]
+    out = []
+    for start in starts:
+        months = start.year * 12 + start.month - 1 + step
+        end = start.replace(year=months // 12, month=months % 12 + 1)
+        out.append((start.strftime("%Y%m%d"), start, end))
+    return out
+
+
+def ingest_in_batches(lines: DataFrame, specs: Sequence[FieldSpec], root: str, unit: str = "year",
                       max_batches: int | None = None) -> list[str]:
     """Append arrival batches not yet committed, oldest first; returns the batch names.
 
-    ``max_batches`` bounds how many batches this run applies (a run may also
-    simply be stopped); running again continues where the ledger ends.
+    Each batch is a range of ``ingested_at``, which the Parquet scan uses to
+    skip row groups.  ``max_batches`` bounds how many batches this run
+    applies (a run may also simply be stopped); running again continues
+    where the ledger ends.
     """
     log = DeliveryLog(lines.sparkSession, root)
     batches = arrival_batches(lines, unit)
     applied = 0
-    for batch in batches:
-        if log.applied(batch):
+    for name, start, end in batches:
+        if log.applied(name):
             continue
         if max_batches is not None and applied >= max_batches:
             break
-        log.append(batch, lines.where(F.date_format("ingested_at", unit) == F.lit(batch)))
+        ts = F.col("ingested_at")
+        log.append(name, lines.where((ts >= F.lit(start)) & (ts < F.lit(end))))
         applied += 1
-    return batches
+    return [name for name, _, _ in batches]
 
 
 def materialize_ingested(spark: SparkSession, root: str, batches: Sequence[str] | None,
@@ -169,7 +185,7 @@ def materialize_ingested(spark: SparkSession, root: str, batches: Sequence[str]
     return path
 
 
-def append_vehicle_files_restartable(spark: SparkSession, folder: str, unit: str = "yyyy") -> DataFrame:
+def append_vehicle_files_restartable(spark: SparkSession, folder: str, unit: str = "year") -> DataFrame:
     """Ingest deliveries in yearly arrival batches through a restartable log; the final typed table."""
     specs = field_specs(inputs.descriptor(spark, folder))
     root = new_work_folder(spark, "delivery-log")

@@ -1,11 +1,14 @@
 """Read a folder of delivered CSV text files back as one row per physical line.
 
-Each file is read by Spark's text source, split into many tasks if it is
-large.  A line's number within its file is recovered from where its split
-starts in the file (``input_file_block_start``) and from its position within
-the task (``monotonically_increasing_id`` grows with the reading order), so
-no file has to pass through one task whole.  Empty lines are kept as empty
-strings and nothing is trimmed; text is decoded as UTF-8.
+Each file is read by Spark's text source, split into many tasks when large.
+A line's number within its file is the number of lines in the file's earlier
+splits plus its position inside its own split.  Positions come from
+``monotonically_increasing_id``, which grows with the reading order inside a
+task, and every split is read whole by one task.  The per-split line counts
+form a small table (one row per split) from which the offsets are summed, so
+no file has to pass through one task whole, however large it is.  Empty
+lines are kept as empty strings, nothing is trimmed, text is UTF-8 and only
+``\\n`` ends a line.
 """
 
 from __future__ import annotations
@@ -13,6 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# Split tables up to this many rows are broadcast; larger ones are joined by a shuffle.
+BROADCAST_SPLITS = 200_000
+
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``source_file`` (file name), ``line_no`` (1-based) and ``line`` of every text file below ``folder``."""
@@ -21,8 +27,12 @@ def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
                    F.input_file_name().alias("_path"),
                    F.input_file_block_start().alias("_block"),
                    F.monotonically_increasing_id().alias("_seq")))
-    order = Window.partitionBy("_path").orderBy("_block", "_seq")
+    splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    if offsets.count() <= BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
+    numbered = raw.join(offsets, ["_path", "_block"])
     name = F.url_decode(F.regexp_replace(F.regexp_extract("_path", r"([^/]*)$", 1), r"\+", "%2B"))
-    return raw.select(name.alias("source_file"),
-                      F.row_number().over(order).cast("int").alias("line_no"),
-                      "line")
+    line_no = (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("int")
+    return numbered.select(name.alias("source_file"), line_no.alias("line_no"), "line")

@@ -66,16 +66,16 @@ def test_restart_after_any_batch_gives_same_table(spark):
     want = _table(spark, once, specs)
 
     root = new_work_folder(spark, "test-log")
-    batches = ingest_in_batches(lines, specs, root, "yyyy", max_batches=3)
+    batches = ingest_in_batches(lines, specs, root, "year", max_batches=3)
     # A run that died while writing the next batch: data written, ledger not updated.
     pending = [b for b in batches if not DeliveryLog(spark, root).applied(b)][0]
-    (lines.where(F.date_format("ingested_at", "yyyy") == pending).limit(5)
+    (lines.where(F.year("ingested_at") == int(pending[:4])).limit(5)
      .select("line_id", "source_file", "line_no", "ingested_at", "line")
      .write.mode("overwrite").parquet(f"{root}/log/batch={pending}"))
     assert not DeliveryLog(spark, root).applied(pending)
-    ingest_in_batches(lines, specs, root, "yyyy", max_batches=2)
-    ingest_in_batches(lines, specs, root, "yyyy")
-    ingest_in_batches(lines, specs, root, "yyyy")
+    ingest_in_batches(lines, specs, root, "year", max_batches=2)
+    ingest_in_batches(lines, specs, root, "year")
+    ingest_in_batches(lines, specs, root, "year")
     log = DeliveryLog(spark, root)
     assert all(log.applied(b) for b in batches)
     assert log.committed(batches).count() == lines.count()
@@ -92,3 +92,17 @@ def test_text_files_read_back_by_line(spark, tmp_path):
     rows = sorted(tuple(r) for r in read_text_lines(spark, str(tmp_path)).collect())
     assert rows == [("x.csv", 1, "first"), ("x.csv", 2, ""), ("x.csv", 3, 'Lumière, "q"'),
                     ("x.csv", 4, "with\rreturn"), ("x.csv", 5, "last"), ("y.csv", 1, "only")]
+
+
+def test_large_file_split_across_tasks_keeps_line_numbers(spark, tmp_path):
+    # A made-up file read in many small splits.
+    lines = [f"line {i}," + "x" * (i % 7) for i in range(1, 20001)]
+    (tmp_path / "big.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        df = read_text_lines(spark, str(tmp_path))
+        got = {r.line_no: r.line for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == {i: line for i, line in enumerate(lines, start=1)}
