@@ -372,3 +372,16 @@ LEFT JOIN assigned a ON a.cluster = c.cluster GROUP BY c.cluster"""
 # Every valid line with its point, nearest cluster of the latest model and distance.
 ASSIGNED_VALID_LINES_SQL = (f"{_ASSIGNED_LINES} SELECT line_id, manufacturer, standard, score, cluster, "
                             f"sq_distance FROM assigned")
+
+
+def quarantine_by_reason_and_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected raw lines per reason and delivery year, to follow data quality over time."""
+    assessed = inputs.assessed_lines(spark, folder, ["ingested_at", "reject_reason"])
+    rejected = rejected_lines(assessed).select(F.year("ingested_at").alias("delivery_year"),
+                                               F.col("reject_reason").alias("reason"))
+    return count_by(rejected, ["delivery_year", "reason"], "line_count")
+
+
+QUARANTINE_BY_REASON_AND_YEAR_SQL = f"""WITH {ASSESSED_LINES_CTE}
+SELECT CAST(year(ingested_at AT TIME ZONE 'UTC') AS INTEGER) AS delivery_year, reason, count(*) AS line_count
+FROM assessed WHERE reason IS NOT NULL GROUP BY ALL"""

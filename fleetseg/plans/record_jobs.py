@@ -216,3 +216,31 @@ def strip_non_ascii_text(spark: SparkSession, folder: str) -> DataFrame:
 STRIP_NON_ASCII_TEXT_SQL = ("SELECT record_id, " + ", ".join(
     f"regexp_replace({c}, '[^\\x00-\\x7F]', '', 'g') AS {c}" for c in ("manufacturer", "model", "description"))
     + " FROM vehicle_records")
+
+
+def name_key(column: str) -> F.Column:
+    """A maker name reduced for matching: non-ASCII characters removed, spaces trimmed, lower case."""
+    return F.lower(F.trim(F.regexp_replace(F.col(column), r"[^\x00-\x7F]", "")))
+
+
+def manufacturer_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Maker texts that collapse to one name once case, surrounding spaces and accents are ignored.
+
+    One row per reduced name with more than one written form: the forms
+    (sorted), how many there are, and the rows they cover (repeats included).
+    Counting per written form first keeps the second grouping small.
+    """
+    per_form = inputs.records(spark, folder).groupBy("manufacturer").agg(F.count(F.lit(1)).alias("_n"))
+    grouped = per_form.groupBy(name_key("manufacturer").alias("name_key")).agg(
+        F.array_sort(F.collect_list("manufacturer")).alias("variants"),
+        F.count(F.lit(1)).alias("variant_count"),
+        F.sum("_n").alias("row_count"))
+    return grouped.where(F.col("variant_count") > 1)
+
+
+MANUFACTURER_NAME_VARIANTS_SQL = """SELECT name_key, list_sort(list(manufacturer)) AS variants,
+  count(*) AS variant_count, sum(n) AS row_count
+FROM (SELECT manufacturer, lower(trim(regexp_replace(manufacturer, '[^\\x00-\\x7F]', '', 'g'))) AS name_key,
+             count(*) AS n
+      FROM vehicle_records GROUP BY manufacturer)
+GROUP BY name_key HAVING count(*) > 1"""
