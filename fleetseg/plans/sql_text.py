@@ -176,10 +176,12 @@ def assign_cte(source: str, name: str, centres: str = "centres") -> str:
 {name} AS (SELECT * EXCLUDE (_cl, _near), _near.cluster AS cluster, _near.d AS sq_distance FROM {name}_near)"""
 
 
-def _near(points: str, centres: str) -> str:
-    return (f"list_min(list_transform({centres}.cl, lambda z: {{'d': ({points}.standard - z.cx) * "
-            f"({points}.standard - z.cx) + ({points}.score - z.cy) * ({points}.score - z.cy), "
-            f"'cluster': z.cluster}}))")
+def _assign_all(points: str, models: str) -> str:
+    """Rows of ``points`` once per start model with ``model_id``, ``d`` and ``cluster`` of the nearest centre."""
+    near = ("list_min(list_transform(mm.cl, lambda z: {'d': (standard - z.cx) * (standard - z.cx) "
+            "+ (score - z.cy) * (score - z.cy), 'cluster': z.cluster}))")
+    return (f"SELECT standard, score, unnest(list_transform((SELECT models FROM {models}), "
+            f"lambda mm: {{'model_id': mm.model_id, 'near': {near}}}), recursive := true) FROM {points}")
 
 
 def lloyd_cte(points: str, start_models: str, iterations: int = 10) -> str:
@@ -188,7 +190,8 @@ def lloyd_cte(points: str, start_models: str, iterations: int = 10) -> str:
     ``points`` names a relation with ``standard, score``; ``start_models`` is
     a predicate on ``cluster_models``.  ``fitted`` has one row per start model
     and cluster: ``model_id, cluster, center_standard, center_score, size,
-    cost``.  A centre without points keeps its place.
+    cost``.  A centre without points keeps its place.  Every point meets each
+    start model through a list of the models' centre lists.
     """
     parts = [f"""
 c0 AS (
@@ -197,12 +200,13 @@ c0 AS (
 )"""]
     for i in range(iterations + 1):
         parts.append(f"""
-a{i} AS (SELECT c.model_id, p.standard, p.score, {_near('p', 'c')} AS near FROM {points} p JOIN c{i} c ON true)""")
+s{i} AS (SELECT list({{'model_id': model_id, 'cl': cl}} ORDER BY model_id) AS models FROM c{i}),
+a{i} AS ({_assign_all(points, f's{i}')})""")
         if i == iterations:
             break
         parts.append(f"""
-m{i} AS (SELECT model_id, near.cluster AS cluster, sum(standard) / count(*) AS cx, sum(score) / count(*) AS cy
-        FROM a{i} GROUP BY model_id, near.cluster),
+m{i} AS (SELECT model_id, cluster, sum(standard) / count(*) AS cx, sum(score) / count(*) AS cy
+        FROM a{i} GROUP BY model_id, cluster),
 c{i + 1} AS (
   SELECT o.model_id, list({{'cluster': o.cluster, 'cx': COALESCE(m.cx, o.cx), 'cy': COALESCE(m.cy, o.cy)}}
                           ORDER BY o.cluster) AS cl
@@ -215,9 +219,9 @@ c{i + 1} AS (
 fitted AS (
   SELECT o.model_id, o.cluster, o.cx AS center_standard, o.cy AS center_score, COALESCE(s.size, 0) AS size, t.cost
   FROM (SELECT model_id, unnest(cl, recursive := true) FROM c{n}) o
-  LEFT JOIN (SELECT model_id, near.cluster AS cluster, count(*) AS size FROM a{n} GROUP BY model_id, near.cluster) s
+  LEFT JOIN (SELECT model_id, cluster, count(*) AS size FROM a{n} GROUP BY model_id, cluster) s
     ON s.model_id = o.model_id AND s.cluster = o.cluster
-  JOIN (SELECT model_id, sum(near.d) AS cost FROM a{n} GROUP BY model_id) t ON t.model_id = o.model_id
+  JOIN (SELECT model_id, sum(d) AS cost FROM a{n} GROUP BY model_id) t ON t.model_id = o.model_id
 )""")
     return ",".join(parts)
 
