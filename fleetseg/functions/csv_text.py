@@ -30,16 +30,28 @@ def _unquote(token: Column) -> Column:
     # Text after the closing quote, if the quote is closed at all.
     tail = token.substr(F.length(body) + 3, F.length(token))
     quoted = F.concat(F.regexp_replace(body, '""', '"'), tail)
-    value = F.when(token.startswith('"'), quoted).otherwise(token)
-    return F.nullif(value, F.lit(""))
+    return F.when(token.startswith('"'), quoted).otherwise(token)
 
 
-def csv_fields(line: Column) -> Column:
-    """ARRAY<STRING> of the fields of ``line``; NULL when the line is NULL."""
+def raw_fields(line: Column) -> Column:
+    """ARRAY<STRING> of the fields of ``line`` with empty fields as ``''``.
+
+    A line without any double quote is split by a plain, code-generated
+    ``split``; only lines with a quote go through the tokenizer.  Use
+    :func:`field` to read a field with the empty-is-NULL rule applied.
+    """
     tokens = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_TOKEN), 1)
-    return F.transform(tokens, _unquote)
+    return F.when(line.contains('"'), F.transform(tokens, _unquote)).otherwise(F.split(line, ",", -1))
+
+
+def csv_fields(line: Column) -> Column:
+    """ARRAY<STRING> of the fields of ``line`` with empty fields as NULL; NULL when the line is NULL."""
+    return F.transform(raw_fields(line), lambda value: F.nullif(value, F.lit("")))
 
 
 def field(fields: Column, index: int) -> Column:
-    """Field ``index`` (0-based) of an array from :func:`csv_fields`, NULL when absent."""
-    return F.get(fields, index)
+    """Field ``index`` (0-based) of a :func:`raw_fields` or :func:`csv_fields` array.
+
+    NULL when the field is absent or empty.
+    """
+    return F.nullif(F.get(fields, index), F.lit(""))

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetseg import layout as L
-from fleetseg.functions.csv_text import csv_fields, field
+from fleetseg.functions.csv_text import csv_fields, field, raw_fields
 from fleetseg.functions.fence import fence
 from fleetseg.functions.numbers import is_finite, parse_integer, parse_number
 from fleetseg.operators.scoring import point_columns, unified_cost
@@ -36,7 +36,14 @@ DROPPED, REJECTED, VALID = "dropped", "rejected", "valid"
 
 
 def split_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``fields ARRAY<STRING>`` and ``n_fields INT`` to every line."""
+    """Add ``fields ARRAY<STRING>`` (empty fields as ``''``; read them with
+    :func:`~fleetseg.functions.csv_text.field`) and ``n_fields INT``."""
+    return (lines.withColumn("fields", raw_fields(F.col(line_col)))
+            .withColumn("n_fields", F.size("fields").cast("int")))
+
+
+def parsed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``fields ARRAY<STRING>`` with empty fields as NULL, and ``n_fields INT``."""
     return (lines.withColumn("fields", csv_fields(F.col(line_col)))
             .withColumn("n_fields", F.size("fields").cast("int")))
 
@@ -102,7 +109,7 @@ def assess_lines(lines: DataFrame, line_col: str = "line",
         return F.when(F.col("_width_ok"), c)
 
     outputs = {
-        "fields": F.col("fields"),
+        "fields": F.transform(F.col("fields"), lambda value: F.nullif(value, F.lit(""))),
         "n_fields": F.col("n_fields"),
         "outcome": outcome,
         "reject_reason": F.col("reject_reason"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetseg import layout as L
 from fleetseg.operators.clustering import assign, nearest
-from fleetseg.operators.lines import (DROPPED, assess_lines, rejected_lines, repair_ragged, split_lines,
+from fleetseg.operators.lines import (DROPPED, assess_lines, parsed_lines, rejected_lines, repair_ragged,
                                       typed_lines)
 from fleetseg.operators.reports import best_cluster, count_by, ranking_order, stage_count_columns, top_n
 from fleetseg.plans import inputs
@@ -99,7 +99,7 @@ def run_ranking_job(lines: DataFrame, model, cluster: int = L.DEFAULT_CLUSTER, n
 
 def parse_vehicle_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw line split into its CSV fields, with the field count."""
-    return split_lines(inputs.lines(spark, folder)).select("line_id", "n_fields", "fields")
+    return parsed_lines(inputs.lines(spark, folder)).select("line_id", "n_fields", "fields")
 
 
 PARSE_VEHICLE_LINES_SQL = f"WITH {ASSESSED_LINES_CTE} SELECT line_id, n_fields, fields FROM named"
