@@ -148,3 +148,48 @@ def test_number_rules(spark):
             assert r.n == want, r.t
         want_int = int(r.t) if re.fullmatch(r" *[+-]?[0-9]+ *", r.t) else None
         assert r.i == want_int, r.t
+
+
+def _reference_split(line: str):
+    """The splitting rules as a character-by-character state machine."""
+    fields, i, n = [], 0, len(line)
+    while True:
+        buf = []
+        if i < n and line[i] == '"':
+            i += 1
+            closed = False
+            while i < n:
+                if line[i] == '"':
+                    if i + 1 < n and line[i + 1] == '"':
+                        buf.append('"')
+                        i += 2
+                        continue
+                    closed, i = True, i + 1
+                    break
+                buf.append(line[i])
+                i += 1
+            if closed:
+                while i < n and line[i] != ",":
+                    buf.append(line[i])
+                    i += 1
+        else:
+            while i < n and line[i] != ",":
+                buf.append(line[i])
+                i += 1
+        fields.append("".join(buf) or None)
+        if i < n and line[i] == ",":
+            i += 1
+            continue
+        return fields
+
+
+def test_split_matches_state_machine_on_random_lines(spark):
+    import random
+
+    rng = random.Random(11)
+    alphabet = ["a", "b", ",", ",", '"', '"', " ", "é", "\t", "1"]
+    lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 24))) for _ in range(3000)]
+    df = spark.createDataFrame(list(enumerate(lines)), "i INT, line STRING")
+    got = {r.i: list(r.f) for r in df.select("i", csv_fields(F.col("line")).alias("f")).collect()}
+    for i, line in enumerate(lines):
+        assert got[i] == _reference_split(line), repr(line)
