@@ -9,6 +9,7 @@ from fleetseg.operators.clustering import assign, cheapest, fit_seeded, lloyd_fi
 from fleetseg.plans import inputs, model_jobs, training_jobs
 from fleetseg.session import new_work_folder
 from fleetseg.sources.models import ClusterModel, load_model, models_with_k, read_saved_model, save_model
+from fleetseg.sources.tables import read_table
 from tests.conftest import data_folder
 
 
@@ -152,3 +153,18 @@ def test_approx_distinct_models_within_five_percent(spark, scale):
     for c, r in exact.items():
         assert approx[c].size == r.size
         assert abs(approx[c].distinct_models - r.d) <= 0.05 * r.d
+
+
+def test_lloyd_in_many_dimensions_matches_numpy(spark):
+    emb = read_table(spark, data_folder("sf0.001"), "embeddings")
+    dims = 64
+    coords = [f"e{i}" for i in range(dims)]
+    points = emb.select(*[F.col("embedding")[i].cast("double").alias(c) for i, c in enumerate(coords)])
+    first = points.orderBy(*coords).limit(4).collect()
+    start = ClusterModel(tuple((j, tuple(float(v) for v in row)) for j, row in enumerate(first)))
+    result = lloyd_fit(points, [start], 5, coords)[0]
+    pts = np.array([[float(v) for v in r] for r in points.collect()])
+    centres, sizes, cost = _numpy_lloyd(pts, [c for _, c in start.centres], 5)
+    assert np.allclose(np.array([c for _, c in result.model.centres]), centres, rtol=1e-9, atol=1e-12)
+    assert [result.sizes[c] for c in start.clusters] == list(sizes)
+    assert result.cost == pytest.approx(cost, rel=1e-9)
