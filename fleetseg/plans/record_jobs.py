@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetseg import layout as L
-from fleetseg.operators.cleaning import collapse_copies, impute_means, strip_non_ascii
+from fleetseg.operators.cleaning import collapse_copies, impute_means, keep_typed_columns, strip_non_ascii
 from fleetseg.operators.records import (assess_records, exclude_category, invalid_records, kept_records,
                                         missing_factors, product_column, require_any, score_records)
 from fleetseg.plans import inputs
@@ -199,7 +199,7 @@ def drop_nominal_columns(spark: SparkSession, folder: str,
     """record_id, the text columns the ranking needs, and every non-text field in position order."""
     specs = field_specs(inputs.descriptor(spark, folder))
     typed = [s.name for s in specs if s.field_type in ("integer", "number", "date")]
-    return inputs.records(spark, folder).select("record_id", *keep_text, *typed)
+    return keep_typed_columns(inputs.records(spark, folder), ["record_id", *keep_text], typed)
 
 
 DROP_NOMINAL_COLUMNS_SQL = (
