@@ -83,24 +83,34 @@ def _with_nearest(points: DataFrame, models: Sequence[ClusterModel], coords: Seq
     return staged.select(*cols, *chosen, *[F.col(f"_d{s}") for s in range(len(models))])
 
 
+def _per_start(points: DataFrame, models: Sequence[ClusterModel], coords: Sequence[str]) -> DataFrame:
+    """One row per point and start: ``start, cluster, distance`` and the coordinates."""
+    near = _with_nearest(points, models, coords)
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(s).alias("start"), F.col(f"_c{s}").alias("cluster"), F.col(f"_d{s}").alias("distance"))
+        for s in range(len(models))]))
+    return near.select(*coords, pairs.alias("_p")).select(*coords, "_p.start", "_p.cluster", "_p.distance")
+
+
 def lloyd_step(points: DataFrame, models: Sequence[ClusterModel],
                coords: Sequence[str] = POINT) -> list[ClusterModel]:
-    """One Lloyd update of every model in ``models``, computed in one pass."""
-    exprs = []
-    for s, model in enumerate(models):
-        for c in model.clusters:
-            member = F.col(f"_c{s}") == F.lit(c)
-            exprs.append(F.count_if(member).alias(f"n_{s}_{c}"))
-            for d, name in enumerate(coords):
-                exprs.append(F.sum(F.when(member, F.col(name))).alias(f"s_{s}_{c}_{d}"))
-    row = _with_nearest(points, models, coords).agg(*exprs).first().asDict()
+    """One Lloyd update of every model in ``models``, computed in one pass.
+
+    The pass aggregates by ``(start, cluster)``: each task reduces its rows
+    to at most one row per start and cluster before the shuffle, so the
+    exchange carries a few rows per task whatever the data size.
+    """
+    sums = [F.sum(c).alias(f"s{d}") for d, c in enumerate(coords)]
+    rows = (_per_start(points, models, coords).groupBy("start", "cluster")
+            .agg(F.count(F.lit(1)).alias("n"), *sums).collect())
+    stats = {(r.start, r.cluster): r for r in rows}
     updated = []
     for s, model in enumerate(models):
         centres = []
         for c, center in model.centres:
-            n = row[f"n_{s}_{c}"]
-            if n:
-                centres.append((c, tuple(row[f"s_{s}_{c}_{d}"] / n for d in range(len(coords)))))
+            r = stats.get((s, c))
+            if r is not None and r.n:
+                centres.append((c, tuple(r[f"s{d}"] / r.n for d in range(len(coords)))))
             else:
                 centres.append((c, center))
         updated.append(ClusterModel(tuple(centres), model.model_id))
@@ -110,16 +120,14 @@ def lloyd_step(points: DataFrame, models: Sequence[ClusterModel],
 def final_costs(points: DataFrame, models: Sequence[ClusterModel],
                 coords: Sequence[str] = POINT) -> list[tuple[dict[int, int], float]]:
     """Sizes and total cost of the final assignment of each model, in one pass."""
-    exprs = []
-    for s, model in enumerate(models):
-        exprs.append(F.sum(F.col(f"_d{s}")).alias(f"cost_{s}"))
-        for c in model.clusters:
-            exprs.append(F.count_if(F.col(f"_c{s}") == F.lit(c)).alias(f"n_{s}_{c}"))
-    row = _with_nearest(points, models, coords).agg(*exprs).first().asDict()
+    rows = (_per_start(points, models, coords).groupBy("start", "cluster")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("distance").alias("cost")).collect())
     out = []
     for s, model in enumerate(models):
-        sizes = {c: int(row[f"n_{s}_{c}"]) for c in model.clusters}
-        out.append((sizes, float(row[f"cost_{s}"] or 0.0)))
+        mine = [r for r in rows if r.start == s]
+        sizes = {c: 0 for c in model.clusters}
+        sizes.update({r.cluster: int(r.n) for r in mine})
+        out.append((sizes, float(sum(r.cost for r in mine))))
     return out
 
 
