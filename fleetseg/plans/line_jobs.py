@@ -338,10 +338,13 @@ def rank_best_cluster_manufacturers(spark: SparkSession, folder: str, model_id:
                                     n: int = L.DEFAULT_TOP_N) -> DataFrame:
     """Pick the cluster with the lowest mean score per mean standard, then rank its makers.
 
-    The choice is a k-row aggregate; its single id is read on the driver and
-    the ranking then runs as in :func:`rank_cluster_manufacturers`.
+    The lines are assessed once and stored (with their quarantine); the
+    choice is a k-row aggregate over the stored points whose single id is
+    read on the driver, and the ranking then reads the same stored points.
     """
-    assigned, _ = inputs.assigned_lines(spark, folder, model_id)
+    model = inputs.model(spark, folder, model_id)
+    stored = store_assessed(inputs.lines(spark, folder), new_work_folder(spark, "best-cluster-ranking"))
+    assigned = assign(stored.valid, model)
     best = best_cluster(assigned).first()
     schema = "cluster INT, rank INT, manufacturer STRING, vehicle_count BIGINT"
     if best is None:
