@@ -102,9 +102,10 @@ def fallback_points(spark: SparkSession, folder: str) -> DataFrame:
             .select("record_id", "manufacturer", missing_factors().alias("missing_factors")))
 
 
+_MISSING_NAMES = ", ".join(f"CASE WHEN {f} IS NULL THEN '{f}' END" for f in L.SCORE_FACTORS)
 FALLBACK_POINTS_SQL = (f"WITH {SCORED_RECORDS_CTE} SELECT record_id, manufacturer, "
-                       f"list_filter([{', '.join(f'CASE WHEN {f} IS NULL THEN {chr(39)}{f}{chr(39)} END' for f in L.SCORE_FACTORS)}], "
-                       f"lambda x: x IS NOT NULL) AS missing_factors FROM scored WHERE is_fallback")
+                       f"list_filter([{_MISSING_NAMES}], lambda x: x IS NOT NULL) AS missing_factors "
+                       f"FROM scored WHERE is_fallback")
 
 
 def quarantine_invalid_records(spark: SparkSession, folder: str) -> DataFrame:
