@@ -136,6 +136,7 @@ class DeliveryLog:
 
 
 STEP_MONTHS = {"year": 12, "quarter": 3, "month": 1}
+MAX_BATCHES = 100_000
 
 
 def arrival_batches(lines: DataFrame, unit: str = "year") -> list[tuple[str, object, object]]:
@@ -144,7 +145,11 @@ def arrival_batches(lines: DataFrame, unit: str = "year") -> list[tuple[str, obj
     Only the distinct batch starts reach the driver (one per year, quarter or
     month of deliveries).
     """
-    starts = sorted(r.s for r in lines.select(F.date_trunc(unit, "ingested_at").alias("s")).distinct().collect())
+    distinct = lines.select(F.date_trunc(unit, "ingested_at").alias("s")).distinct()
+    rows = distinct.limit(MAX_BATCHES + 1).collect()
+    if len(rows) > MAX_BATCHES:
+        raise ValueError(f"more than {MAX_BATCHES} arrival batches; choose a coarser unit")
+    starts = sorted(r.s for r in rows)
     step = STEP_MONTHS[unit]
     out = []
     for start in starts:

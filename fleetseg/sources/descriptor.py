@@ -50,7 +50,7 @@ class FieldSpec:
 
 def field_specs(descriptor: DataFrame) -> list[FieldSpec]:
     """The descriptor's fields in position order (validated by :func:`descriptor_schema`)."""
-    descriptor_schema(descriptor).select("position").collect()  # fails on unsupported types
+    descriptor_schema(descriptor).select("spark_type").limit(MAX_FIELDS + 1).collect()  # raises on bad types
     rows = descriptor.select("position", "field_id", "field_type", "format").limit(MAX_FIELDS + 1).collect()
     if len(rows) > MAX_FIELDS:
         raise ValueError("descriptor has too many fields")

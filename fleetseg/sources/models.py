@@ -96,10 +96,20 @@ def load_model(models: DataFrame, model_id: int | None = None) -> ClusterModel:
     return ClusterModel(_checked_centres(rows), mid)
 
 
+# Upper bound on the start models fitted together.
+MAX_STARTS = 256
+
+
 def models_with_k(models: DataFrame, k: int) -> list[ClusterModel]:
-    """Every model of the table with ``k`` centres, ordered by model id."""
-    ids = [int(r.model_id) for r in models.where(F.col("k") == k).select("model_id").distinct().collect()]
-    return [load_model(models, mid) for mid in sorted(ids)]
+    """Every model of the table with ``k`` centres, ordered by model id (at most ``MAX_STARTS``)."""
+    rows = (models.where(F.col("k") == k).select("model_id", "cluster", "center")
+            .dropDuplicates(["model_id", "cluster"]).limit(MAX_STARTS * k + 1).collect())
+    if len(rows) > MAX_STARTS * k:
+        raise ValueError(f"more than {MAX_STARTS} start models with k = {k}")
+    by_model: dict[int, list] = {}
+    for r in rows:
+        by_model.setdefault(int(r.model_id), []).append(r)
+    return [ClusterModel(_checked_centres(by_model[mid]), mid) for mid in sorted(by_model)]
 
 
 def save_model(spark: SparkSession, model: ClusterModel, path: str, overwrite: bool = False) -> None:
