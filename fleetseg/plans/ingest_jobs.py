@@ -111,6 +111,10 @@ class DeliveryLog:
         if self.applied(batch):
             return
         lines.select(*DELIVERY_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/log/batch={batch}")
+        self.commit(batch)
+
+    def commit(self, batch: str) -> None:
+        """Record in the ledger that ``batch`` is completely written."""
         jvm = self.spark.sparkContext._jvm
         marker = jvm.org.apache.hadoop.fs.Path(self._marker(batch))
         fs = marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -161,24 +165,30 @@ def arrival_batches(lines: DataFrame, unit: str = "year") -> list[tuple[str, obj
 
 def ingest_in_batches(lines: DataFrame, specs: Sequence[FieldSpec], root: str, unit: str = "year",
                       max_batches: int | None = None) -> list[str]:
-    """Append arrival batches not yet committed, oldest first; returns the batch names.
+    """Append the arrival batches not yet committed, oldest first; returns all batch names.
 
-    Each batch is a range of ``ingested_at``, which the Parquet scan uses to
-    skip row groups.  ``max_batches`` bounds how many batches this run
-    applies (a run may also simply be stopped); running again continues
-    where the ledger ends.
+    The pending batches are written by one Spark job, each into its own log
+    folder (rewriting only those folders), and then committed in ingestion
+    order.  A run stopped before its commits leaves nothing applied, and the
+    next run rewrites the same folders.  The scan is limited to the pending
+    time range.  ``max_batches`` bounds how many batches this run applies.
     """
-    log = DeliveryLog(lines.sparkSession, root)
+    spark = lines.sparkSession
+    log = DeliveryLog(spark, root)
     batches = arrival_batches(lines, unit)
-    applied = 0
-    for name, start, end in batches:
-        if log.applied(name):
-            continue
-        if max_batches is not None and applied >= max_batches:
-            break
+    pending = [b for b in batches if not log.applied(b[0])]
+    if max_batches is not None:
+        pending = pending[:max_batches]
+    if pending:
         ts = F.col("ingested_at")
-        log.append(name, lines.where((ts >= F.lit(start)) & (ts < F.lit(end))))
-        applied += 1
+        names = [name for name, _, _ in pending]
+        batch = F.date_format(F.date_trunc(unit, ts), "yyyyMMdd")
+        chosen = (lines.where((ts >= F.lit(pending[0][1])) & (ts < F.lit(pending[-1][2])))
+                  .withColumn("batch", batch).where(F.col("batch").isin(names)))
+        (chosen.select(*DELIVERY_COLUMNS, "batch").write.partitionBy("batch")
+         .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(f"{root}/log"))
+        for name in names:
+            log.commit(name)
     return [name for name, _, _ in batches]
 
 
