@@ -168,3 +168,34 @@ def test_lloyd_in_many_dimensions_matches_numpy(spark):
     assert np.allclose(np.array([c for _, c in result.model.centres]), centres, rtol=1e-9, atol=1e-12)
     assert [result.sizes[c] for c in start.clusters] == list(sizes)
     assert result.cost == pytest.approx(cost, rel=1e-9)
+
+
+def test_sample_fit_reports_cost_over_all_points(spark, points):
+    scored, _ = points
+    result, sampled = training_jobs.kmeans_sample_fit(scored, 0.3, k=4, seed=3)
+    n = scored.count()
+    assert 0 < sampled < n
+    assert sum(result.sizes.values()) == n
+    assert model_cost(scored, result.model).first().cost == pytest.approx(result.cost, rel=1e-9)
+
+
+def test_cost_by_k_covers_every_k_and_all_points(spark, points):
+    _, folder = points
+    rows = training_jobs.kmeans_cost_by_k(spark, folder, ks=range(2, 6)).orderBy("k").collect()
+    n = inputs.scored_records(spark, folder).count()
+    assert [r.k for r in rows] == [2, 3, 4, 5]
+    assert all(r.n_points == n and 0 < r.fitted_centres <= r.k and r.cost >= 0 for r in rows)
+
+
+def test_training_job_saves_the_model_it_reports(spark, points):
+    from fleetseg.plans.line_jobs import store_assessed
+
+    _, folder = points
+    report = training_jobs.train_segmentation(inputs.lines(spark, folder), new_work_folder(spark, "test-train"),
+                                              k=5, iterations=10, seeds=(0, 1, 2))
+    saved = read_saved_model(spark, report.model_path)
+    assert saved.centres == report.result.model.centres
+    valid = store_assessed(inputs.lines(spark, folder), new_work_folder(spark, "test-lines")).valid.count()
+    assert sum(report.result.sizes.values()) == valid
+    quarantine = spark.read.parquet(report.quarantine_path)
+    assert quarantine.count() > 0 and quarantine.where("reject_reason IS NULL").count() == 0
