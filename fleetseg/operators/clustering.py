@@ -217,7 +217,12 @@ def fit_seeded(points: DataFrame, k: int = 5, iterations: int = 10, seeds: Seque
         return run(pts)
 
 
+def score_order(model: ClusterModel, score_dim: int = 1) -> list[int]:
+    """Old cluster ids by ascending centre score, then standard, then old id."""
+    return [c for c, _ in sorted(model.centres, key=lambda cc: (cc[1][score_dim], cc[1][0], cc[0]))]
+
+
 def ordered_by_score(model: ClusterModel, score_dim: int = 1) -> ClusterModel:
-    """The same centres renumbered 0..k-1 by ascending score, then standard, then old index."""
-    ranked = sorted(model.centres, key=lambda cc: (cc[1][score_dim], cc[1][0], cc[0]))
-    return ClusterModel(tuple((i, center) for i, (_, center) in enumerate(ranked)), model.model_id)
+    """The same centres renumbered 0..k-1 in :func:`score_order`."""
+    return ClusterModel(tuple((i, model.center(c)) for i, c in enumerate(score_order(model, score_dim))),
+                        model.model_id)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetseg import layout as L
-from fleetseg.operators.clustering import assign, nearest
+from fleetseg.operators.clustering import assign, nearest, ordered_by_score, score_order
 from fleetseg.operators.lines import (DROPPED, assess_lines, parsed_lines, rejected_lines, repair_ragged,
                                       typed_lines)
 from fleetseg.operators.reports import best_cluster, count_by, ranking_order, stage_count_columns, top_n
@@ -366,6 +366,47 @@ FROM (SELECT manufacturer, count(*) AS vehicle_count FROM assigned WHERE cluster
 
 
 
+def rank_ordered_cluster_manufacturers(spark: SparkSession, folder: str, model_id: int | None = None,
+                                       ordered_cluster: int = 0, n: int = L.DEFAULT_TOP_N) -> DataFrame:
+    """The ranking job with the cluster named by its place in ascending centre score.
+
+    A retrained model numbers its clusters arbitrarily, so a fixed cluster id
+    loses its meaning; position 0 is always the centre with the lowest score
+    (the cars with the least consumption, noise and CO2 per cc).  The model's
+    centres are renumbered in that order before the lines are assigned, so
+    equal distances go to the lower position.  The original id is reported
+    beside the position.
+    """
+    model = inputs.model(spark, folder, model_id)
+    order = score_order(model)
+    if not 0 <= ordered_cluster < len(order):
+        raise ValueError(f"ordered_cluster must lie in 0..{len(order) - 1}")
+    report = run_ranking_job(inputs.lines(spark, folder), ordered_by_score(model), ordered_cluster, n)
+    return report.ranking.select(F.lit(ordered_cluster).alias("ordered_cluster"),
+                                 F.lit(order[ordered_cluster]).alias("cluster"),
+                                 "rank", "manufacturer", "vehicle_count")
+
+
+RANK_ORDERED_CLUSTER_MANUFACTURERS_SQL = f"""WITH {ASSESSED_LINES_CTE},
+latest_model AS (
+  SELECT model_id FROM cluster_models ORDER BY trained_at DESC, model_id DESC LIMIT 1
+),
+ordered AS (
+  SELECT cluster, center,
+    CAST(row_number() OVER (ORDER BY center[2], center[1], cluster) - 1 AS INTEGER) AS ordered_cluster
+  FROM (SELECT DISTINCT cluster, center FROM cluster_models WHERE model_id = (SELECT model_id FROM latest_model))
+),
+centres AS (
+  SELECT list({{'cluster': ordered_cluster, 'cx': center[1], 'cy': center[2]}} ORDER BY ordered_cluster) AS cl
+  FROM ordered
+),
+{assign_cte('valid_lines', 'assigned')}
+SELECT 0 AS ordered_cluster, (SELECT cluster FROM ordered WHERE ordered_cluster = 0) AS cluster,
+  CAST(row_number() OVER (ORDER BY vehicle_count DESC, manufacturer) AS INTEGER) AS rank, manufacturer, vehicle_count
+FROM (SELECT manufacturer, count(*) AS vehicle_count FROM assigned WHERE cluster = 0
+      GROUP BY manufacturer ORDER BY vehicle_count DESC, manufacturer LIMIT {L.DEFAULT_TOP_N})"""
+
+
 # Valid lines per nearest cluster of the latest model, 0 for empty clusters.
 CLUSTER_SIZES_FROM_LINES_SQL = f"""{_ASSIGNED_LINES}
 SELECT c.cluster, count(a.cluster) AS size

@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetseg.operators.clustering import assign, cheapest, fit_seeded, lloyd_fit, model_cost, ordered_by_score
+from fleetseg.operators.clustering import (assign, cheapest, fit_seeded, lloyd_fit, model_cost, ordered_by_score,
+                                           score_order)
 from fleetseg.plans import inputs, model_jobs, training_jobs
 from fleetseg.session import new_work_folder
 from fleetseg.sources.models import ClusterModel, load_model, models_with_k, read_saved_model, save_model
@@ -199,3 +200,9 @@ def test_training_job_saves_the_model_it_reports(spark, points):
     assert sum(report.result.sizes.values()) == valid
     quarantine = spark.read.parquet(report.quarantine_path)
     assert quarantine.count() > 0 and quarantine.where("reject_reason IS NULL").count() == 0
+
+
+def test_score_order_breaks_ties_by_standard_then_id():
+    model = ClusterModel(((0, (4.0, 2.0)), (1, (3.0, 1.0)), (2, (5.0, 1.0)), (3, (3.0, 1.0))), 7)
+    assert score_order(model) == [1, 3, 2, 0]
+    assert ordered_by_score(model).centres == ((0, (3.0, 1.0)), (1, (3.0, 1.0)), (2, (5.0, 1.0)), (3, (4.0, 2.0)))
