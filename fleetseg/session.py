@@ -22,9 +22,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running on a cluster")
-        root = tempfile.mkdtemp(prefix="fleetseg-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if sc.getCheckpointDir() is None:
+        # The setting is fixed once the session runs; the context's folder is not.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="fleetseg-checkpoints-"))
+        root = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
