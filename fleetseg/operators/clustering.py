@@ -14,13 +14,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetseg.functions.geometry import nearest_centre, squared_distance
+from fleetseg.functions.geometry import nearest_centre
 from fleetseg.session import materialized
 from fleetseg.sources.models import ClusterModel
 
@@ -57,39 +58,45 @@ class FitResult:
     cost: float
 
 
+def _double(value: float) -> str:
+    """A SQL double literal that reads back as exactly ``value``."""
+    v = float(value)
+    if not math.isfinite(v):
+        raise ValueError(f"centre coordinates must be finite, got {v}")
+    return f"{v!r}D"
+
+
 def _with_nearest(points: DataFrame, models: Sequence[ClusterModel], coords: Sequence[str]) -> DataFrame:
     """Points with ``_c{s}`` and ``_d{s}``: nearest cluster and squared distance under model s.
 
     Built in three small projections (distances, their minimum, the first
     cluster at the minimum) so that each generated method stays small enough
-    for the JIT compiler and every distance is computed once.
+    for the JIT compiler and every distance is computed once.  The
+    expressions are written as SQL text: one call per projection instead of
+    one per term keeps the driver's share of every update small when many
+    starts advance together.
     """
-    cols = [F.col(c) for c in coords]
+    cols = [f"`{c}`" for c in coords]
     distances, best, chosen = [], [], []
     for s, model in enumerate(models):
         names = []
-        for c, center in model.centres:
+        for c, center in sorted(model.centres, key=lambda cc: cc[0]):
+            terms = [f"({x} - {_double(v)}) * ({x} - {_double(v)})" for x, v in zip(cols, center, strict=True)]
             name = f"_d{s}_{c}"
-            distances.append(squared_distance(cols, center).alias(name))
-            names.append((c, name))
-        best.append((F.least(*[F.col(n) for _, n in names]) if len(names) > 1 else F.col(names[0][1]))
-                    .alias(f"_d{s}"))
-        pick = F.when(F.col(names[0][1]) == F.col(f"_d{s}"), F.lit(names[0][0]))
-        for c, n in names[1:]:
-            pick = pick.when(F.col(n) == F.col(f"_d{s}"), F.lit(c))
-        chosen.append(pick.alias(f"_c{s}"))
-    staged = points.select(*cols, *distances)
-    staged = staged.select("*", *best)
-    return staged.select(*cols, *chosen, *[F.col(f"_d{s}") for s in range(len(models))])
+            distances.append(f"{' + '.join(terms)} AS {name}")
+            names.append((int(c), name))
+        best.append((f"least({', '.join(n for _, n in names)})" if len(names) > 1 else names[0][1]) + f" AS _d{s}")
+        chosen.append("CASE " + " ".join(f"WHEN {n} = _d{s} THEN {c}" for c, n in names) + f" END AS _c{s}")
+    staged = points.selectExpr(*cols, *distances).selectExpr("*", *best)
+    return staged.selectExpr(*cols, *chosen, *[f"_d{s}" for s in range(len(models))])
 
 
 def _per_start(points: DataFrame, models: Sequence[ClusterModel], coords: Sequence[str]) -> DataFrame:
     """One row per point and start: ``start, cluster, distance`` and the coordinates."""
     near = _with_nearest(points, models, coords)
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(s).alias("start"), F.col(f"_c{s}").alias("cluster"), F.col(f"_d{s}").alias("distance"))
-        for s in range(len(models))]))
-    return near.select(*coords, pairs.alias("_p")).select(*coords, "_p.start", "_p.cluster", "_p.distance")
+    pairs = ", ".join(f"named_struct('start', {s}, 'cluster', _c{s}, 'distance', _d{s})"
+                      for s in range(len(models)))
+    return near.selectExpr(*[f"`{c}`" for c in coords], f"inline(array({pairs}))")
 
 
 def lloyd_step(points: DataFrame, models: Sequence[ClusterModel],
