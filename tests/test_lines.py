@@ -150,7 +150,7 @@ def test_number_rules(spark):
         assert r.i == want_int, r.t
 
 
-def _reference_split(line: str):
+def _state_machine_split(line: str):
     """The splitting rules as a character-by-character state machine."""
     fields, i, n = [], 0, len(line)
     while True:
@@ -192,4 +192,4 @@ def test_split_matches_state_machine_on_random_lines(spark):
     df = spark.createDataFrame(list(enumerate(lines)), "i INT, line STRING")
     got = {r.i: list(r.f) for r in df.select("i", csv_fields(F.col("line")).alias("f")).collect()}
     for i, line in enumerate(lines):
-        assert got[i] == _reference_split(line), repr(line)
+        assert got[i] == _state_machine_split(line), repr(line)
