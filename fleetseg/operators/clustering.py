@@ -188,7 +188,7 @@ def vectors(points: DataFrame, coords: Sequence[str] = POINT, out: str = "featur
 
 def fit_seeded(points: DataFrame, k: int = 5, iterations: int = 10, seeds: Sequence[int] = (0,),
                coords: Sequence[str] = POINT, materialize_points: bool = True,
-               concurrency: int = 4) -> FitResult:
+               concurrency: int = 8) -> FitResult:
     """Fit ``pyspark.ml`` k-means once per seed; keep the cheapest by recomputed cost.
 
     The fits are independent Spark jobs and run ``concurrency`` at a time
