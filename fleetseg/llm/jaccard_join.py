@@ -1,14 +1,16 @@
 """Near-duplicate documents: Jaccard similarity of word n-gram sets.
 
-The join is exact.  Sets are put in one global order, rare n-grams first, and
-two similar sets must then share an n-gram among the first ones (their
-prefixes).  Documents that share prefix n-grams, directly or through others,
-form a block; a prefix tree over the whole sets of a block finds the links.
-Equal sets are joined once and all their documents follow.
+The join is exact.  A document similar to another shares most n-grams with it,
+so those with too many n-grams of their own are set aside first.  The rest put
+their sets in one global order, common n-grams last, and two similar sets must
+then share an n-gram among the first ones (their prefixes).  Documents that
+share prefix n-grams, directly or through others, form a block; a prefix tree
+over the whole sets of a block finds the links.  Equal sets are joined once and
+all their documents follow.
 
 n-grams cross the network packed: a task sends one sorted array for each range
-of hashes, with every n-gram once.  An n-gram that a third of all documents
-hold therefore costs its range one entry a task.
+of hashes.  Where holders of an n-gram are compared, a task sends it once, so an
+n-gram that a third of all documents hold costs its range one entry a task.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +31,11 @@ from fleetseg.llm.stored import stored
 from fleetseg.llm.text_arrays import shingle_hashes, slices, word_hashes
 
 #: n-grams that one task gathers before it sends them, and that a hash range or a group of blocks holds.
-HELD_GRAMS, RANGE_GRAMS, GROUP_GRAMS = 2_000_000, 4_000_000, 1_000_000
+HELD_GRAMS, RANGE_GRAMS, GROUP_GRAMS = 1_000_000, 2_000_000, 400_000
 #: An n-gram in this many documents is common; the threshold rises with the corpus so that at most MOST_COMMON are.
-COMMON_FROM, MOST_COMMON = 256, 4_000_000
+COMMON_FROM, MOST_COMMON = 16, 4_000_000
+#: The first look for n-grams of a document's own takes those in one of so many parts of the hash values.
+SAMPLED = 3
 
 
 def gram_sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -64,10 +69,16 @@ def jaccard_groups(docs: DataFrame, percent: int = 80, size: int = 5, group_gram
 
     sets = stored(texts.mapInArrow(described, "doc_id long, n_shingles long, same binary"), "gram-sets")
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    firsts = sets.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"))
+    held = sharing_documents(texts, size, percent, total, SAMPLED).join(firsts, F.col("id") == F.col("first_id"), "left_semi")
+    texts = stored(texts.join(held, F.col("doc_id") == F.col("id"), "left_semi"), "sharing-texts")
+    total = stored(firsts, "first-sets").agg(F.sum("n")).first()[0] or 0
+    held = stored(sharing_documents(texts, size, percent, total, 1), "sharing")
+    texts = texts.join(held, F.col("doc_id") == F.col("id"), "left_semi")
+    total = held.join(firsts, F.col("id") == F.col("first_id")).agg(F.sum("n")).first()[0] or 0
     ranges = max(1, -(-total // RANGE_GRAMS))
     common = common_grams(texts, size, ranges, max(COMMON_FROM, total // MOST_COMMON))
     blocks = connected_components(prefix_links(texts, size, percent, ranges, common))
-    firsts = sets.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"))
     members = blocks.join(firsts, blocks["id"] == firsts["first_id"]).select("component", "id", "n")
     sizes = members.groupBy("component").agg(F.sum("n").alias("grams"), F.count("id").alias("documents")).where("documents > 1")
     members = stored(members.join(sizes, "component").select(
@@ -89,6 +100,68 @@ def keep_one_of_each_group(docs: DataFrame, percent: int = 80, size: int = 5) ->
         docs.where("doc_id is null"))
 
 
+def sharing_documents(texts: DataFrame, size: int, percent: int, total: int, sampled: int) -> DataFrame:
+    """``id`` of the documents that may be similar to another one of ``texts``.
+
+    ``percent`` of a document's n-grams must occur in the other, so a document
+    with more n-grams of its own than the rest allows is left out.  Only
+    n-grams in the first of ``sampled`` equal parts of the hash values are
+    looked up; that can keep too many documents, never too few.
+    """
+    ranges = max(1, -(-total // sampled // RANGE_GRAMS))
+    end = np.uint64(2**64 // sampled - 1)
+
+    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turn = TaskContext.get().partitionId() << 32
+        held, ids, free, n = [], [], [], 0
+
+        def looked_up() -> Iterator[pa.RecordBatch]:
+            grams = np.concatenate(held)
+            rows = np.repeat(np.arange(len(held), dtype=np.uint16), [len(h) for h in held])
+            order = np.argsort(grams, kind="stable")
+            if len(grams):
+                yield packed(grams[order], ranges, {"grams": grams[order], "held": rows[order]}, turn=turn, spread=sampled)
+            listed = np.array([ids, free], np.int64).tobytes()
+            yield pa.record_batch({"part": [turn % ranges], "grams": pa.array([None], pa.binary()), "held": [listed], "turn": [turn]})
+
+        for batch in batches:
+            names = batch.column("doc_id").to_numpy()
+            for row, grams in gram_sets(batch, size):
+                if len(grams):
+                    held.append(grams[: np.searchsorted(grams, end, "right")])
+                    ids.append(names[row])
+                    free.append(len(grams) - -(-percent * len(grams) // 100))
+                    n += len(held[-1])
+                if n >= HELD_GRAMS or len(held) == 2**16:
+                    yield from looked_up()
+                    held, ids, free, n, turn = [], [], [], 0, turn + 1
+        if held:
+            yield from looked_up()
+
+    def alone(part: pd.DataFrame) -> pd.DataFrame:
+        """For each sender, the documents of the n-grams that occur once; lists of documents pass through."""
+        lists, part = part[part["grams"].isna()], part[part["grams"].notna()]
+        found = []
+        if len(part):
+            grams = unpacked(part["grams"], np.uint64)
+            order = np.argsort(grams, kind="stable")
+            differ = grams[order][1:] != grams[order][:-1]
+            once = np.zeros(len(grams), bool)
+            once[order] = np.r_[True, differ] & np.r_[differ, True]
+            cuts = np.cumsum([len(g) // 8 for g in part["grams"]])[:-1]
+            found = [np.frombuffer(h, np.uint16)[o].tobytes() for h, o in zip(part["held"], np.split(once, cuts))]
+        return pd.DataFrame({"turn": [*part["turn"], *lists["turn"]], "once": [*found, *[None] * len(lists)], "listed": [*[None] * len(part), *lists["held"]]})
+
+    def may_link(sender: pd.DataFrame) -> pd.DataFrame:
+        ids, free = np.frombuffer(sender["listed"].dropna().iloc[0], np.int64).reshape(2, -1)
+        own = np.bincount(unpacked(sender["once"].dropna(), np.uint16), minlength=len(ids))
+        return pd.DataFrame({"id": ids[own <= free]})
+
+    looked_up = texts.mapInArrow(sent, "part long, grams binary, held binary, turn long").groupBy("part").applyInPandas(
+        alone, "turn long, once binary, listed binary")
+    return looked_up.groupBy("turn").applyInPandas(may_link, "id long").distinct()
+
+
 def common_grams(texts: DataFrame, size: int, ranges: int, common_from: int) -> np.ndarray:
     """Sorted upper hash halves of the n-grams that ``common_from`` documents or more hold.
 
@@ -175,9 +248,12 @@ def prefix_links(texts: DataFrame, size: int, percent: int, ranges: int, common:
     return texts.mapInArrow(sent, "part long, grams binary, ids binary, linked boolean").groupBy("part").applyInPandas(joined, "src long, dst long")
 
 
-def packed(keys: np.ndarray, ranges: int, columns: dict[str, np.ndarray], **same: object) -> pa.RecordBatch:
-    """One row for each range of the sorted 64-bit ``keys``, with its part of every column as bytes."""
-    parts = ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+def packed(keys: np.ndarray, ranges: int, columns: dict[str, np.ndarray], spread: int = 1, **same: object) -> pa.RecordBatch:
+    """One row for each range of the sorted 64-bit ``keys``, with its part of every column as bytes.
+
+    With a ``spread`` of n, keys only take the first nth of the 64-bit values.
+    """
+    parts = ((keys >> np.uint64(32)) * np.uint64(spread) * np.uint64(ranges)) >> np.uint64(32)
     found, begin = np.unique(parts, return_index=True)
     cuts = [*begin, len(keys)]
     return pa.record_batch(
