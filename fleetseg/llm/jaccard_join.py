@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetseg.llm.components import connected_components
+from fleetseg.llm.packing import packed, unpacked
 from fleetseg.llm.prefix_tree import similar_links
 from fleetseg.llm.stored import stored
 from fleetseg.llm.text_arrays import shingle_hashes, slices, word_hashes
@@ -248,23 +249,6 @@ def prefix_links(texts: DataFrame, size: int, percent: int, ranges: int, common:
     return texts.mapInArrow(sent, "part long, grams binary, ids binary, linked boolean").groupBy("part").applyInPandas(joined, "src long, dst long")
 
 
-def packed(keys: np.ndarray, ranges: int, columns: dict[str, np.ndarray], spread: int = 1, **same: object) -> pa.RecordBatch:
-    """One row for each range of the sorted 64-bit ``keys``, with its part of every column as bytes.
-
-    With a ``spread`` of n, keys only take the first nth of the 64-bit values.
-    """
-    parts = ((keys >> np.uint64(32)) * np.uint64(spread) * np.uint64(ranges)) >> np.uint64(32)
-    found, begin = np.unique(parts, return_index=True)
-    cuts = [*begin, len(keys)]
-    return pa.record_batch(
-        {"part": found.astype(np.int64)} | {k: pa.array([v[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for k, v in columns.items()}
-        | {k: [v] * len(found) for k, v in same.items()})
-
-
-def unpacked(blobs: pd.Series, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(blobs), kind)
-
-
 def block_links(texts: DataFrame, members: DataFrame, size: int, percent: int, group_grams: int) -> DataFrame:
     """``src, dst``: links that connect the similar sets of every block of ``members(id, block, chunks, n)``.
 
