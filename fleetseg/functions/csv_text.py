@@ -10,8 +10,8 @@ field.
 
 The split is two regular expressions evaluated in the JVM: one pass tokenises
 the line, and each token is unquoted with ``transform``.  The patterns use only
-character classes under ``*`` so the JVM's regex engine does not recurse per
-character, which matters for very long free-text fields.
+possessive quantifiers, so the JVM's regex engine neither backtracks nor
+recurses, however long a field is and however many quotes it holds.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field preceded by its separating comma (the line is given a leading comma).
-FIELD_TOKEN = r',("[^"]*(?:""[^"]*)*"?[^,]*|[^,]*)'
+FIELD_TOKEN = r',("[^"]*+(?:""[^"]*+)*+"?[^,]*+|[^,]*+)'
 # The body of a quoted token up to (not including) its closing quote.
-QUOTED_BODY = r'^"([^"]*(?:""[^"]*)*)'
+QUOTED_BODY = r'^"([^"]*+(?:""[^"]*+)*+)'
 
 
 def _unquote(token: Column) -> Column:

@@ -30,13 +30,11 @@ def nearest_centre(coords: Sequence[Column], centres: Sequence[tuple[int, Sequen
     """STRUCT<sq_distance: DOUBLE, cluster: INT> of the nearest of ``centres``.
 
     ``centres`` holds ``(cluster, center)`` pairs; ties go to the lowest cluster.
+    Each distance is computed once, so the plan grows in step with the centres.
     """
     if not centres:
         raise ValueError("a model needs at least one centre")
-    ordered = sorted(centres, key=lambda cc: cc[0])
-    distances = [squared_distance(coords, center) for _, center in ordered]
-    best = distances[0] if len(distances) == 1 else F.least(*distances)
-    cluster = F.when(distances[0] == best, F.lit(int(ordered[0][0])))
-    for (c, _), d in zip(ordered[1:], distances[1:]):
-        cluster = cluster.when(d == best, F.lit(int(c)))
-    return F.struct(best.alias("sq_distance"), cluster.alias("cluster"))
+    found = [F.struct(squared_distance(coords, center).alias("sq_distance"), F.lit(int(c)).alias("cluster")) for c, center in centres]
+    nearest = found[0] if len(found) == 1 else F.least(*found)
+    distance = nearest["sq_distance"]
+    return F.struct(distance.alias("sq_distance"), F.when(distance.isNotNull(), nearest["cluster"]).alias("cluster"))

@@ -16,15 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
-NUMBER_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
-SPECIAL_NUMBER_TEXT = r"^[+-]?(nan|inf|infinity)$"
-YEAR_TEXT = r"^ *[0-9]{4} *$"
-
-
-def is_integer_text(text: Column) -> Column:
-    """True when ``text`` is an integer that fits a 32-bit INT; NULL stays NULL."""
-    return text.rlike(INTEGER_TEXT) & F.trim(text).try_cast("int").isNotNull()
+INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
+NUMBER_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+YEAR_TEXT = r"^ *[0-9]{4} *\z"
 
 
 def parse_integer(text: Column) -> Column:
@@ -36,19 +30,14 @@ def _special(text: Column) -> Column:
     return F.lower(F.trim(text))
 
 
-def is_number_text(text: Column) -> Column:
-    """True when ``text`` is a number by the rules above; NULL stays NULL."""
-    return text.rlike(NUMBER_TEXT) | _special(text).rlike(SPECIAL_NUMBER_TEXT)
-
-
 def parse_number(text: Column) -> Column:
     """DOUBLE value of ``text``, NULL when it is not a number."""
     word = _special(text)
     return (
         F.when(text.rlike(NUMBER_TEXT), F.trim(text).try_cast("double"))
-        .when(word.rlike(r"^[+-]?nan$"), F.lit(float("nan")))
-        .when(word.rlike(r"^\+?inf(inity)?$"), F.lit(float("inf")))
-        .when(word.rlike(r"^-inf(inity)?$"), F.lit(float("-inf")))
+        .when(word.rlike(r"^[+-]?nan\z"), F.lit(float("nan")))
+        .when(word.rlike(r"^\+?inf(inity)?\z"), F.lit(float("inf")))
+        .when(word.rlike(r"^-inf(inity)?\z"), F.lit(float("-inf")))
     )
 
 

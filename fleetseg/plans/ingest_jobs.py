@@ -74,16 +74,19 @@ def write_ingested(lines: DataFrame, specs: Sequence[FieldSpec], path: str) -> N
     (typed.select(*keep, "status").write.partitionBy("status").mode("overwrite").parquet(path))
 
 
+def read_status(spark: SparkSession, path: str, status: str, columns: str) -> DataFrame:
+    """The rows written with one status; none if there were none."""
+    return spark.read.schema(f"{columns}, status STRING").parquet(path).where(F.col("status") == status).drop("status")
+
+
 def read_typed(spark: SparkSession, path: str, specs: Sequence[FieldSpec]) -> DataFrame:
-    return spark.read.parquet(f"{path}/status={TYPED_STATUS}").select(*typed_table_columns(specs))
+    types = {"string": "STRING", "integer": "INT", "number": "DOUBLE", "date": "INT"}
+    fields = ", ".join(f"`{s.name}` {types[s.field_type]}" for s in specs)
+    return read_status(spark, path, TYPED_STATUS, f"source_file STRING, line_no INT, line_id BIGINT, ingested_at TIMESTAMP, {fields}").select(*typed_table_columns(specs))
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    quarantine = f"{path}/status={QUARANTINE_STATUS}"
-    if not path_exists(spark, quarantine):
-        return spark.createDataFrame([], "source_file STRING, line_no INT, line_id BIGINT, "
-                                         "ingested_at TIMESTAMP, reason STRING, line STRING")
-    return spark.read.parquet(quarantine).select(*QUARANTINE_COLUMNS)
+    return read_status(spark, path, QUARANTINE_STATUS, "source_file STRING, line_no INT, line_id BIGINT, ingested_at TIMESTAMP, reason STRING, line STRING")
 
 
 def ingest_vehicle_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,57 +142,29 @@ class DeliveryLog:
         return self.spark.read.schema(schema).parquet(*paths)
 
 
-STEP_MONTHS = {"year": 12, "quarter": 3, "month": 1}
-MAX_BATCHES = 100_000
-
+def ingest_in_batches(lines: DataFrame, root: str, unit: str = "year", max_batches: int | None = None) -> list[str]:
+    """Append the lines that no committed batch holds, by arrival period, oldest first; returns all committed batches.
 
-def arrival_batches(lines: DataFrame, unit: str = "year") -> list[tuple[str, object, object]]:
-    """Arrival batches in ingestion order: ``(name, start, end)`` per ``unit`` of ``ingested_at``.
-
-    Only the distinct batch starts reach the driver (one per year, quarter or
-    month of deliveries).
-    """
-    distinct = lines.select(F.date_trunc(unit, "ingested_at").alias("s")).distinct()
-    rows = distinct.limit(MAX_BATCHES + 1).collect()
-    if len(rows) > MAX_BATCHES:
-        raise ValueError(f"more than {MAX_BATCHES} arrival batches; choose a coarser unit")
-    starts = sorted(r.s for r in rows)
-    step = STEP_MONTHS[unit]
-    out = []
-    for start in starts:
-        months = start.year * 12 + start.month - 1 + step
-        end = start.replace(year=months // 12, month=months % 12 + 1)
-        out.append((start.strftime("%Y%m%d"), start, end))
-    return out
-
-
-def ingest_in_batches(lines: DataFrame, specs: Sequence[FieldSpec], root: str, unit: str = "year",
-                      max_batches: int | None = None) -> list[str]:
-    """Append the arrival batches not yet committed, oldest first; returns all batch names.
-
-    The pending batches are written by one Spark job, each into its own log
-    folder (rewriting only those folders), and then committed in ingestion
-    order.  A run stopped before its commits leaves nothing applied, and the
-    next run rewrites the same folders.  The scan is limited to the pending
-    time range.  ``max_batches`` bounds how many batches this run applies.
+    What is pending follows from the ``line_id`` of the applied lines, so lines
+    that arrive later in a period already ingested are taken up by the next run.
+    One Spark job writes all pending batches, each to a folder named for its
+    period and the number of batches before it; they are then committed in
+    order.  A run that stops before a commit leaves the batch pending.
+    ``max_batches`` bounds how many batches this run applies.
     """
-    spark = lines.sparkSession
-    log = DeliveryLog(spark, root)
-    batches = arrival_batches(lines, unit)
-    pending = [b for b in batches if not log.applied(b[0])]
-    if max_batches is not None:
-        pending = pending[:max_batches]
-    if pending:
-        ts = F.col("ingested_at")
-        names = [name for name, _, _ in pending]
-        batch = F.date_format(F.date_trunc(unit, ts), "yyyyMMdd")
-        chosen = (lines.where((ts >= F.lit(pending[0][1])) & (ts < F.lit(pending[-1][2])))
-                  .withColumn("batch", batch).where(F.col("batch").isin(names)))
-        (chosen.select(*DELIVERY_COLUMNS, "batch").write.partitionBy("batch")
+    log = DeliveryLog(lines.sparkSession, root)
+    committed = log.committed_batches()
+    period = F.coalesce(F.date_format(F.date_trunc(unit, "ingested_at"), "yyyyMMdd"), F.lit("undated"))
+    pending = lines.select(*DELIVERY_COLUMNS, F.concat(period, F.lit(f"-{len(committed):08d}")).alias("batch"))
+    if committed:
+        pending = pending.join(log.committed(committed).select("line_id"), "line_id", "left_anti").select(*DELIVERY_COLUMNS, "batch")
+    names = sorted(r["batch"] for r in pending.select("batch").distinct().collect())[:max_batches]
+    if names:
+        (pending.where(F.col("batch").isin(names)).write.partitionBy("batch")
          .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(f"{root}/log"))
         for name in names:
             log.commit(name)
-    return [name for name, _, _ in batches]
+    return log.committed_batches()
 
 
 def materialize_ingested(spark: SparkSession, root: str, batches: Sequence[str] | None,
@@ -205,7 +180,7 @@ def append_vehicle_files_restartable(spark: SparkSession, folder: str, unit: str
     specs = field_specs(inputs.descriptor(spark, folder))
     root = new_work_folder(spark, "delivery-log")
     lines = inputs.lines(spark, folder)
-    batches = ingest_in_batches(lines, specs, root, unit)
+    batches = ingest_in_batches(lines, root, unit)
     path = materialize_ingested(spark, root, batches, specs)
     return read_typed(spark, path, specs).select(
         "source_file", "line_no", "line_id", "ingested_at", "manufacturer", "year", "engine_capacity",
@@ -215,7 +190,6 @@ def append_vehicle_files_restartable(spark: SparkSession, folder: str, unit: str
 def _ingest_sql() -> str:
     from fleetseg.plans.line_jobs import TYPED_SCAN_VEHICLE_LINES_SQL
 
-    typed_cols = ", ".join(L.VEHICLE_FIELDS)
     scan = TYPED_SCAN_VEHICLE_LINES_SQL
     return f"""WITH latest AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_file, line_no
@@ -223,7 +197,7 @@ def _ingest_sql() -> str:
                  FROM vehicle_lines) WHERE pick = 1),
 typed AS ({scan})
 SELECT l.source_file, l.line_no, l.line_id, l.ingested_at, {', '.join('t.' + c for c in L.VEHICLE_FIELDS)}
-FROM latest l JOIN typed t ON l.line_id = t.line_id WHERE len(t.bad_fields) = 0""".replace("{typed_cols}", typed_cols)
+FROM latest l JOIN typed t ON l.line_id = t.line_id WHERE len(t.bad_fields) = 0"""
 
 
 INGEST_VEHICLE_FILES_SQL = _ingest_sql()

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetseg import layout as L
 from fleetseg.operators.clustering import assign, nearest, ordered_by_score, score_order
@@ -46,10 +47,11 @@ class StoredLines:
 
     spark: SparkSession
     path: str
+    schema: StructType
 
     @property
     def all(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
     @property
     def valid(self) -> DataFrame:
@@ -63,9 +65,9 @@ class StoredLines:
 def store_assessed(lines: DataFrame, path: str) -> StoredLines:
     """Assess every line once and write the result by outcome (the line text only for rejects)."""
     assessed = assess_lines(lines, columns=STORED_COLUMNS)
-    (assessed.withColumn("line", F.when(F.col("outcome") == "rejected", F.col("line")))
-     .write.partitionBy("outcome").mode("errorifexists").parquet(path))
-    return StoredLines(lines.sparkSession, path)
+    kept = assessed.withColumn("line", F.when(F.col("outcome") == "rejected", F.col("line")))
+    kept.write.partitionBy("outcome").mode("errorifexists").parquet(path)
+    return StoredLines(lines.sparkSession, path, kept.schema)
 
 
 @dataclass(frozen=True)

@@ -8,8 +8,12 @@ The fragments below are assembled into complete queries by the job modules.
 from __future__ import annotations
 
 from fleetseg import layout as L
-from fleetseg.functions.csv_text import FIELD_TOKEN, QUOTED_BODY
-from fleetseg.functions.numbers import INTEGER_TEXT, NUMBER_TEXT
+
+# DuckDB's own patterns: its regex engine has no possessive quantifiers.
+FIELD_TOKEN = ',("(?:[^"]|"")*"?[^,]*|[^,]*)'
+QUOTED_BODY = '^"((?:[^"]|"")*)'
+INTEGER_TEXT = "^[ ]*[-+]?[0-9]+[ ]*$"
+NUMBER_TEXT = "^[ ]*[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]+)?[ ]*$"
 
 
 def _q(text: str) -> str:

@@ -8,16 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``; filters and projections reach the scan."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a frame over the cluster's cores when its scan has fewer splits.
-
-    A small table stored as a single file yields one task, which leaves the
-    per-row CSV and scoring work on one core.  Large inputs already have many
-    splits and pass through unchanged, so this never shuffles big data.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -128,11 +128,8 @@ def start_ingest(stream: DataFrame, log_root: str, checkpoint: str, available_no
     return _start(stream, "append", write, checkpoint, "ingest", available_now)
 
 
-def run_to_end(query: StreamingQuery, timeout_s: float = 3600) -> None:
+def run_to_end(query: StreamingQuery) -> None:
     """Wait until an available-now query has consumed its input; raise its error if it failed."""
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name} did not finish in {timeout_s} s")
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

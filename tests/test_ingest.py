@@ -66,18 +66,14 @@ def test_restart_after_any_batch_gives_same_table(spark):
     want = _table(spark, once, specs)
 
     root = new_work_folder(spark, "test-log")
-    batches = ingest_in_batches(lines, specs, root, "year", max_batches=3)
+    assert len(ingest_in_batches(lines, root, "year", max_batches=3)) == 3
     # A run that died while writing the next batch: data written, ledger not updated.
-    pending = [b for b in batches if not DeliveryLog(spark, root).applied(b)][0]
-    (lines.where(F.year("ingested_at") == int(pending[:4])).limit(5)
-     .select("line_id", "source_file", "line_no", "ingested_at", "line")
-     .write.mode("overwrite").parquet(f"{root}/log/batch={pending}"))
-    assert not DeliveryLog(spark, root).applied(pending)
-    ingest_in_batches(lines, specs, root, "year", max_batches=2)
-    ingest_in_batches(lines, specs, root, "year")
-    ingest_in_batches(lines, specs, root, "year")
+    (lines.limit(5).select("line_id", "source_file", "line_no", "ingested_at", "line")
+     .write.mode("overwrite").parquet(f"{root}/log/batch=20050101-00000003"))
+    ingest_in_batches(lines, root, "year", max_batches=2)
+    ingest_in_batches(lines, root, "year")
+    batches = ingest_in_batches(lines, root, "year")
     log = DeliveryLog(spark, root)
-    assert all(log.applied(b) for b in batches)
     assert log.committed(batches).count() == lines.count()
     path = materialize_ingested(spark, root, batches, specs)
     assert _table(spark, path, specs) == want
@@ -85,6 +81,24 @@ def test_restart_after_any_batch_gives_same_table(spark):
     assert quarantine.count() == quarantine.select("source_file", "line_no").distinct().count()
 
 
+def test_lines_that_arrive_later_in_an_ingested_year_are_applied(spark):
+    lines = _deliveries(spark)
+    root = new_work_folder(spark, "test-late")
+    ingest_in_batches(lines.where("line_id <= 3"), root)
+    batches = ingest_in_batches(lines, root)
+    held = DeliveryLog(spark, root).committed(batches)
+    assert sorted(r.line_id for r in held.collect()) == sorted(r.line_id for r in lines.collect())
+
+
+def test_ingestion_of_nothing_and_of_bad_lines_only(spark, small):
+    specs = field_specs(inputs.descriptor(spark, small))
+    for lines, rejected in ((_deliveries(spark).limit(0), 0), (_deliveries(spark).withColumn("line", F.lit("bad")), None)):
+        path = new_work_folder(spark, "test-empty")
+        write_ingested(lines, specs, path)
+        assert read_typed(spark, path, specs).count() == 0
+        assert rejected is None or read_quarantine(spark, path).count() == rejected
+
+
 def test_text_files_read_back_by_line(spark, tmp_path):
     # Made-up files: an empty line, accents, a carriage return inside a line and no trailing text.
     (tmp_path / "x.csv").write_text("first\n\nLumière, \"q\"\nwith\rreturn\nlast\n", encoding="utf-8")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetseg.functions.csv_text import csv_fields
-from fleetseg.functions.numbers import parse_integer, parse_number
+from fleetseg.functions.numbers import parse_integer, parse_number, parse_year
 from fleetseg.operators.lines import assess_lines, repair_ragged
 from fleetseg.sources.tables import read_table
 from tests.conftest import data_folder
@@ -193,3 +193,15 @@ def test_split_matches_state_machine_on_random_lines(spark):
     got = {r.i: list(r.f) for r in df.select("i", csv_fields(F.col("line")).alias("f")).collect()}
     for i, line in enumerate(lines):
         assert got[i] == _state_machine_split(line), repr(line)
+
+
+def test_field_with_very_many_doubled_quotes(spark):
+    text = '""' * 200_000
+    got = spark.createDataFrame([(f'a,"{text}",b',)], "line string").select(csv_fields(F.col("line")).alias("f")).first().f
+    assert got == ["a", '"' * 200_000, "b"]
+
+
+def test_numbers_with_a_line_end_are_not_numbers(spark):
+    texts = spark.createDataFrame([("4\r",), ("4\n",), (" 4 ",)], "t string")
+    got = texts.select(parse_integer(F.col("t")), parse_number(F.col("t")), parse_year(F.concat(F.lit("200"), F.ltrim("t")))).collect()
+    assert [tuple(r) for r in got] == [(None, None, None), (None, None, None), (4, 4.0, 2004)]
