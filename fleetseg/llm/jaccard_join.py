@@ -29,10 +29,10 @@ from fleetseg.llm.components import connected_components
 from fleetseg.llm.packing import packed, unpacked
 from fleetseg.llm.prefix_tree import similar_links
 from fleetseg.llm.stored import stored
-from fleetseg.llm.text_arrays import shingle_hashes, slices, word_hashes
+from fleetseg.llm.text_arrays import mixed, shingle_hashes, slices, word_hashes
 
 #: n-grams that one task gathers before it sends them, and that a hash range or a group of blocks holds.
-HELD_GRAMS, RANGE_GRAMS, GROUP_GRAMS = 1_000_000, 2_000_000, 400_000
+HELD_GRAMS, RANGE_GRAMS, GROUP_GRAMS = 500_000, 500_000, 150_000
 #: An n-gram in this many documents is common; the threshold rises with the corpus so that at most MOST_COMMON are.
 COMMON_FROM, MOST_COMMON = 16, 4_000_000
 #: The first look for n-grams of a document's own takes those in one of so many parts of the hash values.
@@ -232,7 +232,8 @@ def prefix_links(texts: DataFrame, size: int, percent: int, ranges: int, common:
                     upper = (grams >> np.uint64(32)).astype(np.uint32)
                     late = common[np.minimum(np.searchsorted(common, upper), len(common) - 1)] == upper
                     grams = np.concatenate([grams[~late], grams[late]])
-                held.append(grams[: len(grams) - -(-percent * len(grams) // 100) + 1])
+                # Prefixes hold small hashes; scrambled again they spread over all ranges.
+                held.append(mixed(~grams[: len(grams) - -(-percent * len(grams) // 100) + 1]))
                 ids.append(names[row])
                 n += len(held[-1])
                 if n >= HELD_GRAMS:
@@ -255,7 +256,8 @@ def block_links(texts: DataFrame, members: DataFrame, size: int, percent: int, g
     Small blocks go through the prefix tree several at a time.  A block too
     large for one task is dealt into chunks, twice with different neighbours,
     which connects nearly all of a large group of copies.  What is not part of
-    the block's largest group by then meets every chunk, so no link is missed.
+    the block's largest group by then meets every chunk, two chunks at a time,
+    so no link is missed.
     """
 
     def in_tree(part: pa.Table) -> pa.Table:
@@ -296,10 +298,13 @@ def block_links(texts: DataFrame, members: DataFrame, size: int, percent: int, g
     groups = connected_components(found)
     placed = large.join(groups, "id", "left").select("block", "id", "chunks", F.coalesce("component", "id").alias("component"))
     largest = placed.groupBy("block", "component").count().groupBy("block").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    others = placed.join(largest, "block").where("component <> largest").select("id", "block", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
-    own = large.select("id", "block", F.pmod(F.xxhash64("id", F.lit(0)), F.col("chunks")).alias("chunk"))
-    key = F.xxhash64("block", "chunk")
-    last = own.union(others).distinct().select("id", key.alias("key"), key.alias("bin"))
+    chunk = F.pmod(F.xxhash64("id", F.lit(0)), F.col("chunks"))
+    own = large.select("id", "block", chunk.alias("one"))
+    others = stored(placed.join(largest, "block").where("component <> largest").select("id", "block", chunk.alias("other"), "chunks"), "other-sets")
+    met = others.select("id", "block", "other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("one")).union(
+        own.join(others.select("block", "other").distinct(), "block").select("id", "block", "other", "one"))
+    key = F.xxhash64("block", "other", "one")
+    last = met.select("id", key.alias("key"), key.alias("bin")).distinct()
     return found.union(links(last))
 
 

@@ -28,7 +28,7 @@ from fleetseg.llm.text_arrays import BYTE_VALUES, CHUNK_BYTES, DOWN, UP, mixed,
 
 LENGTH, GRAM = 100, 50
 #: Entries that a task gathers before it sends them, and that a hash range holds on average.
-HELD, RANGE = 1_000_000, 1_500_000
+HELD, RANGE = 400_000, 300_000
 PLACE = np.uint64(2**20 - 1)
 
 
@@ -67,7 +67,8 @@ def anchored_runs(data: np.ndarray, at: np.ndarray, length: int) -> Iterator[tup
         begin, end = begin[inside[begin]], end[inside[begin]]
         whole = mixed((total[end + length - 1] - total[begin]) * DOWN[begin] + (end - begin).astype(np.uint64))
         text = np.searchsorted(at, begin + low, "right") - 1
-        yield grams[anchor[begin].astype(np.int64)], whole, text, begin + low - at[text], end + low - at[text]
+        # Anchors are small hashes; scrambled again they spread over all ranges.
+        yield mixed(~grams[anchor[begin].astype(np.int64)]), whole, text, begin + low - at[text], end + low - at[text]
 
 
 def by_first(one: np.ndarray, two: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
