@@ -2,7 +2,7 @@
 
 The join is exact.  A document similar to another shares most n-grams with it,
 so those with too many n-grams of their own are set aside first.  The rest put
-their sets in one global order, common n-grams last, and two similar sets must
+their sets in one global order, rare n-grams first, and two similar sets must
 then share an n-gram among the first ones (their prefixes).  Documents that
 share prefix n-grams, directly or through others, form a block; a prefix tree
 over the whole sets of a block finds the links.  Equal sets are joined once and
@@ -34,7 +34,7 @@ from fleetseg.llm.text_arrays import mixed, shingle_hashes, slices, word_hashes
 #: n-grams that one task gathers before it sends them, and that a hash range or a group of blocks holds.
 HELD_GRAMS, RANGE_GRAMS, GROUP_GRAMS = 500_000, 500_000, 150_000
 #: An n-gram in this many documents is common; the threshold rises with the corpus so that at most MOST_COMMON are.
-COMMON_FROM, MOST_COMMON = 16, 4_000_000
+COMMON_FROM, MOST_COMMON = 3, 4_000_000
 #: The first look for n-grams of a document's own takes those in one of so many parts of the hash values.
 SAMPLED = 3
 
@@ -163,8 +163,8 @@ def sharing_documents(texts: DataFrame, size: int, percent: int, total: int, sam
     return looked_up.groupBy("turn").applyInPandas(may_link, "id long").distinct()
 
 
-def common_grams(texts: DataFrame, size: int, ranges: int, common_from: int) -> np.ndarray:
-    """Sorted upper hash halves of the n-grams that ``common_from`` documents or more hold.
+def common_grams(texts: DataFrame, size: int, ranges: int, common_from: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted upper hash halves of the n-grams that ``common_from`` documents or more hold, and how many do.
 
     Counts cover all documents.  At most the number of all n-grams divided by
     ``common_from`` can be common, which bounds what reaches the driver.
@@ -191,13 +191,14 @@ def common_grams(texts: DataFrame, size: int, ranges: int, common_from: int) ->
         order = np.argsort(grams, kind="stable")
         grams = grams[order]
         begin = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
-        return pd.DataFrame({"gram": grams[begin][np.add.reduceat(counts[order], begin) >= common_from].astype(np.int64)})
+        found = pd.DataFrame({"gram": grams[begin].astype(np.int64), "n": np.add.reduceat(counts[order], begin).astype(np.int64)})
+        return found[found["n"] >= common_from]
 
-    found = texts.mapInArrow(sent, "part long, grams binary, counts binary").groupBy("part").applyInPandas(often, "gram long")
-    return np.sort(found.toPandas()["gram"].to_numpy(np.int64)).astype(np.uint32)
+    found = texts.mapInArrow(sent, "part long, grams binary, counts binary").groupBy("part").applyInPandas(often, "gram long, n long").toPandas().sort_values("gram")
+    return found["gram"].to_numpy(np.int64).astype(np.uint32), found["n"].to_numpy(np.int64)
 
 
-def prefix_links(texts: DataFrame, size: int, percent: int, ranges: int, common: np.ndarray) -> DataFrame:
+def prefix_links(texts: DataFrame, size: int, percent: int, ranges: int, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """``src, dst``: links that connect all documents with a common prefix n-gram.
 
     A document links with the smallest ``doc_id`` that holds the n-gram, first
@@ -221,7 +222,7 @@ def prefix_links(texts: DataFrame, size: int, percent: int, ranges: int, common:
             yield pa.record_batch({"part": [turn % ranges], "grams": [src.tobytes()], "ids": [dst.tobytes()], "linked": [True]})
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = shared.value
+        common, holders = shared.value
         held, ids, n, turn = [], [], 0, 0
         for batch in batches:
             names = batch.column("doc_id").to_numpy()
@@ -230,8 +231,8 @@ def prefix_links(texts: DataFrame, size: int, percent: int, ranges: int, common:
                     continue
                 if len(common):
                     upper = (grams >> np.uint64(32)).astype(np.uint32)
-                    late = common[np.minimum(np.searchsorted(common, upper), len(common) - 1)] == upper
-                    grams = np.concatenate([grams[~late], grams[late]])
+                    at = np.minimum(np.searchsorted(common, upper), len(common) - 1)
+                    grams = grams[np.argsort(np.where(common[at] == upper, holders[at], 0), kind="stable")]
                 # Prefixes hold small hashes; scrambled again they spread over all ranges.
                 held.append(mixed(~grams[: len(grams) - -(-percent * len(grams) // 100) + 1]))
                 ids.append(names[row])
