@@ -5,6 +5,8 @@ deliveries)."""
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -219,9 +221,9 @@ STRIP_NON_ASCII_TEXT_SQL = ("SELECT record_id, " + ", ".join(
     + " FROM vehicle_records")
 
 
-def name_key(column: str) -> F.Column:
-    """A maker name reduced for matching: non-ASCII characters removed, spaces trimmed, lower case."""
-    return F.lower(F.trim(F.regexp_replace(F.col(column), r"[^\x00-\x7F]", "")))
+# Accented Latin letters and their plain forms.
+ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x180)) if len(unicodedata.normalize("NFD", c)) > 1)
+PLAIN = "".join(unicodedata.normalize("NFD", c)[0] for c in ACCENTED)
 
 
 def manufacturer_name_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,19 +231,31 @@ def manufacturer_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per reduced name with more than one written form: the forms
     (sorted), how many there are, and the rows they cover (repeats included).
-    Counting per written form first keeps the second grouping small.
+    A name that lost its accented letters counts as a form of the name that
+    has them.  Names in other scripts stay apart; blank names are left out.
+    Counting per written form first keeps the later steps small.
     """
-    per_form = inputs.records(spark, folder).groupBy("manufacturer").agg(F.count(F.lit(1)).alias("_n"))
-    grouped = per_form.groupBy(name_key("manufacturer").alias("name_key")).agg(
+    name = F.col("manufacturer")
+    forms = inputs.records(spark, folder).groupBy("manufacturer").agg(F.count(F.lit(1)).alias("_n")).select(
+        "manufacturer", "_n", F.lower(F.trim(F.translate(name, ACCENTED, PLAIN))).alias("_plain"),
+        F.lower(F.trim(F.regexp_replace(name, r"[^\x00-\x7F]", ""))).alias("_bare"))
+    lost = forms.where((F.col("_plain") != F.col("_bare")) & (F.col("_bare") != "") & ~F.col("_plain").rlike(r"[^\x00-\x7F]"))
+    links = lost.groupBy(F.col("_bare").alias("_plain")).agg(F.min("_plain").alias("_linked"))
+    grouped = forms.where("_plain <> ''").join(links, "_plain", "left").groupBy(F.coalesce("_linked", "_plain").alias("name_key")).agg(
         F.array_sort(F.collect_list("manufacturer")).alias("variants"),
         F.count(F.lit(1)).alias("variant_count"),
         F.sum("_n").alias("row_count"))
     return grouped.where(F.col("variant_count") > 1)
 
 
-MANUFACTURER_NAME_VARIANTS_SQL = """SELECT name_key, list_sort(list(manufacturer)) AS variants,
+MANUFACTURER_NAME_VARIANTS_SQL = """WITH forms AS (
+  SELECT manufacturer, count(*) AS n, lower(trim(strip_accents(manufacturer))) AS plain,
+         lower(trim(regexp_replace(manufacturer, '[^\\x00-\\x7F]', '', 'g'))) AS bare
+  FROM vehicle_records GROUP BY manufacturer),
+links AS (
+  SELECT bare AS lost, min(plain) AS linked FROM forms
+  WHERE plain <> bare AND bare <> '' AND NOT regexp_matches(plain, '[^\\x00-\\x7F]') GROUP BY bare)
+SELECT coalesce(linked, plain) AS name_key, list_sort(list(manufacturer)) AS variants,
   count(*) AS variant_count, sum(n) AS row_count
-FROM (SELECT manufacturer, lower(trim(regexp_replace(manufacturer, '[^\\x00-\\x7F]', '', 'g'))) AS name_key,
-             count(*) AS n
-      FROM vehicle_records GROUP BY manufacturer)
-GROUP BY name_key HAVING count(*) > 1"""
+FROM forms LEFT JOIN links ON plain = lost WHERE plain <> ''
+GROUP BY ALL HAVING count(*) > 1"""

@@ -16,9 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Split tables up to this many rows are broadcast; larger ones are joined by a shuffle.
-BROADCAST_SPLITS = 200_000
-
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``source_file`` (file name), ``line_no`` (1-based) and ``line`` of every text file below ``folder``."""
@@ -30,8 +27,6 @@ def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    if offsets.count() <= BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
     numbered = raw.join(offsets, ["_path", "_block"])
     name = F.url_decode(F.regexp_replace(F.regexp_extract("_path", r"([^/]*)$", 1), r"\+", "%2B"))
     line_no = (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("int")
