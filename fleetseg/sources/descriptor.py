@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from fleetseg.functions.csv_text import field
 from fleetseg.functions.numbers import parse_integer, parse_number, parse_year
 
-# A descriptor is a short, fixed list; more rows than this is not a descriptor.
-MAX_FIELDS = 1024
-
 
 def descriptor_schema(descriptor: DataFrame) -> DataFrame:
     """One row per field: ``position, column_name, spark_type, label, description``."""
@@ -50,10 +47,8 @@ class FieldSpec:
 
 def field_specs(descriptor: DataFrame) -> list[FieldSpec]:
     """The descriptor's fields in position order (validated by :func:`descriptor_schema`)."""
-    descriptor_schema(descriptor).select("spark_type").limit(MAX_FIELDS + 1).collect()  # raises on bad types
-    rows = descriptor.select("position", "field_id", "field_type", "format").limit(MAX_FIELDS + 1).collect()
-    if len(rows) > MAX_FIELDS:
-        raise ValueError("descriptor has too many fields")
+    descriptor_schema(descriptor).select("spark_type").collect()  # raises on bad types
+    rows = descriptor.select("position", "field_id", "field_type", "format").collect()
     specs = sorted((FieldSpec(int(r.position), r.field_id, r.field_type, r.format) for r in rows),
                    key=lambda s: s.position)
     if [s.position for s in specs] != list(range(len(specs))):

@@ -16,9 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Upper bound on the centres of one model; each becomes a literal in the plan.
-MAX_CENTRES = 4096
-
 CENTRE_SCHEMA = T.StructType([
     T.StructField("cluster", T.IntegerType(), False),
     T.StructField("center", T.ArrayType(T.DoubleType(), False), False),
@@ -77,9 +74,7 @@ def latest_model_ids(models: DataFrame, n: int) -> list[int]:
     return [int(r.model_id) for r in rows]
 
 
-def _checked_centres(rows) -> tuple[tuple[int, tuple[float, ...]], ...]:
-    if len(rows) > MAX_CENTRES:
-        raise ValueError(f"a model may hold at most {MAX_CENTRES} centres")
+def _sorted_centres(rows) -> tuple[tuple[int, tuple[float, ...]], ...]:
     return tuple(sorted((int(r.cluster), tuple(float(v) for v in r.center)) for r in rows))
 
 
@@ -88,28 +83,21 @@ def load_model(models: DataFrame, model_id: int | None = None) -> ClusterModel:
     mid = latest_model_id(models) if model_id is None else int(model_id)
     rows = (
         models.where(F.col("model_id") == F.lit(mid))
-        .select("cluster", "center").dropDuplicates(["cluster"])
-        .limit(MAX_CENTRES + 1).collect()
+        .select("cluster", "center").dropDuplicates(["cluster"]).collect()
     )
     if not rows:
         raise ValueError(f"model {mid} has no centres")
-    return ClusterModel(_checked_centres(rows), mid)
-
-
-# Upper bound on the start models fitted together.
-MAX_STARTS = 256
+    return ClusterModel(_sorted_centres(rows), mid)
 
 
 def models_with_k(models: DataFrame, k: int) -> list[ClusterModel]:
-    """Every model of the table with ``k`` centres, ordered by model id (at most ``MAX_STARTS``)."""
+    """Every model of the table with ``k`` centres, ordered by model id."""
     rows = (models.where(F.col("k") == k).select("model_id", "cluster", "center")
-            .dropDuplicates(["model_id", "cluster"]).limit(MAX_STARTS * k + 1).collect())
-    if len(rows) > MAX_STARTS * k:
-        raise ValueError(f"more than {MAX_STARTS} start models with k = {k}")
+            .dropDuplicates(["model_id", "cluster"]).collect())
     by_model: dict[int, list] = {}
     for r in rows:
         by_model.setdefault(int(r.model_id), []).append(r)
-    return [ClusterModel(_checked_centres(by_model[mid]), mid) for mid in sorted(by_model)]
+    return [ClusterModel(_sorted_centres(by_model[mid]), mid) for mid in sorted(by_model)]
 
 
 def save_model(spark: SparkSession, model: ClusterModel, path: str, overwrite: bool = False) -> None:
@@ -119,10 +107,10 @@ def save_model(spark: SparkSession, model: ClusterModel, path: str, overwrite: b
 
 def read_saved_model(spark: SparkSession, path: str, model_id: int | None = None) -> ClusterModel:
     """Read back a model written by :func:`save_model`."""
-    rows = spark.read.schema(CENTRE_SCHEMA).parquet(path).limit(MAX_CENTRES + 1).collect()
+    rows = spark.read.schema(CENTRE_SCHEMA).parquet(path).collect()
     if not rows:
         raise ValueError(f"no model at {path}")
-    return ClusterModel(_checked_centres(rows), model_id)
+    return ClusterModel(_sorted_centres(rows), model_id)
 
 
 def model_table_rows(spark: SparkSession, model: ClusterModel, model_id: int,
