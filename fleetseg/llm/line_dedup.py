@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetseg.llm.stored import stored
@@ -11,6 +11,10 @@ BLANK = " \t\n\x0b\f\r"
 MOST_SHARE, LEAST_PAGES = 0.02, 10
 
 
+def n_words(text: Column) -> Column:
+    return F.size(F.regexp_extract_all(text, F.lit(f"[^{BLANK}]+"), F.lit(0)))
+
+
 def boilerplate(docs: DataFrame, host: str, most_share: float = MOST_SHARE, least_pages: int = LEAST_PAGES) -> DataFrame:
     """``host, lines``: hashes of the lines that over ``most_share`` of a host's pages contain.
 
@@ -29,8 +33,10 @@ def boilerplate(docs: DataFrame, host: str, most_share: float = MOST_SHARE, leas
 def drop_boilerplate(docs: DataFrame, host: str, most_share: float = MOST_SHARE, least_pages: int = LEAST_PAGES) -> DataFrame:
     """``docs(text, <host>, ...)`` without boilerplate lines, with a count ``n_dropped_lines``.
 
-    Every row stays, also one left with an empty text.  Rows without a host
-    form a host of their own; a null text stays null.
+    A page that would lose most of its words stays as it is: its lines are
+    frequent because the page itself has many copies, and without them no copy
+    would keep the text.  Every row stays.  Rows without a host form a host of
+    their own; a null text stays null.
     """
     # As a finished table its size is known, so that Spark can tell whether to send it to every task.
     found = stored(boilerplate(docs, host, most_share, least_pages), "boilerplate")
@@ -38,9 +44,13 @@ def drop_boilerplate(docs: DataFrame, host: str, most_share: float = MOST_SHARE,
     joined = rows.join(found, rows["own_host"].eqNullSafe(found["host"]), "left").select("row", F.coalesce("lines", F.array().cast("array<bigint>")).alias("lines"))
     parts = F.split("row.text", "\n")
     kept = F.filter(parts, lambda line: ~F.array_contains("lines", F.xxhash64(line)))
-    text = F.when(F.size("lines") == 0, F.col("row.text")).otherwise(F.array_join(kept, "\n"))
-    changed = joined.select(F.col("row").withField("text", text).alias("row"), (F.size(parts) - F.size(kept)).alias("dropped"))
-    return changed.select("row.*", F.coalesce(F.greatest("dropped", F.lit(0)), F.lit(0)).cast("long").alias("n_dropped_lines"))
+    cut = joined.select("row", F.size(parts).alias("n_lines"), F.when(F.size("lines") > 0, kept).alias("kept"))
+    rest = F.array_join("kept", "\n")
+    changes = F.coalesce((F.size("kept") < F.col("n_lines")) & (2 * n_words(rest) >= n_words(F.col("row.text"))), F.lit(False))
+    judged = cut.select("row", "n_lines", "kept", changes.alias("changes"))
+    return judged.select(
+        F.col("row").withField("text", F.when(F.col("changes"), rest).otherwise(F.col("row.text"))).alias("row"),
+        F.when(F.col("changes"), F.col("n_lines") - F.size("kept")).otherwise(0).cast("long").alias("n_dropped_lines")).select("row.*", "n_dropped_lines")
 
 
 def deduplicate_lines(spark, folder: str) -> DataFrame:

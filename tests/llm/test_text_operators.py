@@ -120,6 +120,14 @@ def test_boilerplate_lines(spark):
     assert got[3] == ("story 3", 2) and got[90] == ("menu\nx", 0) and got[91] == (None, 0) and len(got) == 22
 
 
+def test_a_page_with_many_copies_keeps_its_text(spark):
+    body = [f"line {k} of the copied page" for k in range(12)]
+    copies = ["\n".join(["menu", *body])] * 10 + ["\n".join(["menu", *body[:k], f"changed {k}", *body[k + 1 :]]) for k in range(10)]
+    pages = copies + [f"menu\nstory {k}" for k in range(40)]
+    kept = drop_boilerplate(frame(spark, pages), "source")
+    assert [r.text for r in kept.orderBy("doc_id").collect()] == copies + [f"story {k}" for k in range(40)]
+
+
 def test_empty_tables(spark):
     none = frame(spark, ["x"]).where(F.lit(False))
     for result in (jaccard_groups(none), remove_repeated(none), assess(none), keep_good_documents(none), drop_boilerplate(none, "source")):
