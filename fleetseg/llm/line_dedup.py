@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetseg.llm.stored import stored
 
 BLANK = " \t\n\x0b\f\r"
-MOST_SHARE, LEAST_PAGES = 0.02, 10
+MOST_SHARE, LEAST_PAGES = 0.02, 3
 
 
 def n_words(text: Column) -> Column:
@@ -18,8 +18,9 @@ def n_words(text: Column) -> Column:
 def boilerplate(docs: DataFrame, host: str, most_share: float = MOST_SHARE, least_pages: int = LEAST_PAGES) -> DataFrame:
     """``host, lines``: hashes of the lines that over ``most_share`` of a host's pages contain.
 
-    A line counts once a page.  Lines on fewer than ``least_pages`` pages are
-    never boilerplate, so small sites keep their text.  A host has fewer such
+    A line counts once a page.  The share decides on hosts of any size; only a
+    line on fewer than ``least_pages`` pages is never boilerplate, as two pages
+    can share a line by chance.  A host has fewer such
     lines than its pages have on average, divided by ``most_share``.
     """
     pages = docs.select(F.col(host).alias("host"), F.coalesce("text", F.lit("")).alias("text"))

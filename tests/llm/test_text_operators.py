@@ -120,6 +120,11 @@ def test_boilerplate_lines(spark):
     assert got[3] == ("story 3", 2) and got[90] == ("menu\nx", 0) and got[91] == (None, 0) and len(got) == 22
 
 
+def test_boilerplate_of_small_hosts(spark):
+    docs = spark.createDataFrame([(k, f"menu\nstory {k}", "five" if k < 5 else "fifty") for k in range(55)] + [(60, "menu\nstory", "one")], "doc_id long, text string, source string")
+    assert {r.doc_id: r.text for r in drop_boilerplate(docs, "source").collect()} == {k: f"story {k}" for k in range(55)} | {60: "menu\nstory"}
+
+
 def test_a_page_with_many_copies_keeps_its_text(spark):
     body = [f"line {k} of the copied page" for k in range(12)]
     copies = ["\n".join(["menu", *body])] * 10 + ["\n".join(["menu", *body[:k], f"changed {k}", *body[k + 1 :]]) for k in range(10)]
