@@ -29,7 +29,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """``capture_id, url, fetched_at, blocked, entry, valid_from`` for every row of ``captures(capture_id, url, fetched_at, ...)``.
 
-    An entry covers a domain with its subdomains, or a path with what lies below.
+    An entry covers a domain with its subdomains, or a path with what lies below;
+    one with a query string covers exactly that address.
     The longest entry that was valid at the fetch decides; without one, or with a
     null address or time, a capture is not blocked.  Repeated rows stay.
     """

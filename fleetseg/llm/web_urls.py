@@ -15,10 +15,10 @@ def canonical_url(url: Column) -> Column:
 
 
 def covering_entries(url: Column) -> Column:
-    """Every domain and path prefix that holds a canonical address, such as ``b.org``, ``a.b.org`` and ``a.b.org/c``."""
+    """Every domain and path prefix that holds a canonical address, such as ``b.org``, ``a.b.org`` and ``a.b.org/c``, and the address itself with its query string."""
     host = F.regexp_replace(F.regexp_extract(url, r"^[^/?]*", 0), r":\d+$", "")
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
     steps = F.split(F.regexp_extract(url, r"^[^?]*", 0), "/")
     paths = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda k: F.array_join(F.slice(steps, 1, k), "/"))
-    return F.array_distinct(F.concat(domains, paths))
+    return F.array_distinct(F.concat(domains, paths, F.array(url)))

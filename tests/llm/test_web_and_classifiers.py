@@ -23,6 +23,13 @@ def test_captures_meet_the_list_of_their_day(spark):
     assert {r.capture_id: r.blocked for r in judge_captures(captures, entries).collect()} == {k: b for k, (_, _, b) in enumerate(rows)}
 
 
+def test_entries_with_a_query_string(spark):
+    entries = spark.createDataFrame([("http://a.org/p?id=1", True, day(0)), ("b.org?q=/x", True, day(0))], "entry string, blocks boolean, dated timestamp")
+    urls = {"https://www.a.org/p/?id=1#top": True, "http://a.org/p?id=12": False, "http://a.org/p": False, "http://b.org/?q=/x": True, "http://b.org/": False}
+    captures = spark.createDataFrame([(k, u, day(1)) for k, u in enumerate(urls)], "capture_id long, url string, fetched_at timestamp")
+    assert {r.url: r.blocked for r in judge_captures(captures, entries).collect()} == urls
+
+
 def test_revisits_get_the_latest_earlier_response(spark):
     url = "http://a.org/p"
     rows = [(1, url, day(0), "response", "d1", {"ETag": "1", "Server": "s"}, "old"), (2, url + "#x", day(3), "response", "d2", {"ETag": "2", "Server": "t"}, "new"),
