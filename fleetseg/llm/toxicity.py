@@ -78,7 +78,7 @@ def distances(text: str, toxic: bytes, ordinary: bytes) -> tuple[float, float, f
     """
     whole, a, b = plain(text), compressor(toxic), compressor(ordinary)
     saved = []
-    for k in range(0, max(1, len(whole) - WINDOW // 3), STEP):
+    for k in range(0, max(1, len(whole) - WINDOW + STEP), STEP):
         window = whole[k : k + WINDOW] * 2
         saved.append(len(b.compress(window)) - len(a.compress(window)))
     largest = sorted(saved)[-3:]

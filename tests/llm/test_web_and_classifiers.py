@@ -55,6 +55,20 @@ def test_held_out_accuracy(spark, medium):
     assert accuracy(toxicity.score_toxicity(spark, medium), labels, "toxic") > 0.6
 
 
+def test_windows_reach_the_end_of_a_text(monkeypatch):
+    seen = []
+
+    class Recorder:
+        def compress(self, window):
+            seen.append(window)
+            return window
+
+    monkeypatch.setattr(toxicity, "compressor", lambda dictionary: Recorder())
+    for length in range(400):
+        toxicity.distances("x" * length + " end", b"", b"")
+        assert seen[-1].endswith(b" end ")
+
+
 def test_scores_of_odd_texts(spark):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "\n\n"), (4, "x" * 100_000), (None, "a\nb")], "doc_id long, text string")
     texts, labels = ["fine words here"] * 20 + ["### %%% ###"] * 20, np.repeat([1.0, 0.0], 20)
