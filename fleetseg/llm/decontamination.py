@@ -4,7 +4,8 @@ A window of an item's length slides over each document.  Windows and items get a
 64-bit SimHash of their five-word shingles.  If two fingerprints differ in at
 most ``RADIUS`` bits, at least one of ``RADIUS + 1`` blocks of bits is equal, so
 an index for each block finds all of them.  Their shingles are then compared
-exactly, each weighted by how often it occurs.
+exactly, each weighted by how often it occurs.  Items of fewer than five words
+are looked up word for word.
 """
 
 from __future__ import annotations
@@ -40,7 +41,10 @@ def fingerprints(sums: np.ndarray) -> np.ndarray:
 
 
 class ItemIndex:
-    """Benchmark items by length, with a sorted index for each block of fingerprint bits."""
+    """Benchmark items by length, with a sorted index for each block of fingerprint bits.
+
+    ``short`` has the items of fewer than ``SIZE`` words, by their number of words and the hash of them all.
+    """
 
     def __init__(self, ids: list[int], texts: list[str], radius: int = RADIUS):
         self.radius = radius
@@ -48,11 +52,17 @@ class ItemIndex:
         self.items: dict[int, list[tuple[int, Counter]]] = {}
         prints: dict[int, list[int]] = {}
         known: dict[int, list[np.ndarray]] = {}
+        self.short: dict[int, dict[int, set[int]]] = {}
         row = 0
         for _, data, at in slices(pa.record_batch({"text": pa.array(texts, pa.string())})):
-            grams, first = shingle_hashes(*word_hashes(data, at), SIZE)
-            for a, b in zip(first, first[1:]):
-                if b > a:
+            words, word = word_hashes(data, at)
+            grams, first = shingle_hashes(words, word, SIZE)
+            for a, b, begin, end in zip(first, first[1:], word, word[1:]):
+                n = int(end - begin)
+                if 0 < n < SIZE:
+                    run = shingle_hashes(words[begin:end], np.array([0, n]), n)[0][0]
+                    self.short.setdefault(n, {}).setdefault(int(run), set()).add(ids[row])
+                elif b > a:
                     self.items.setdefault(int(b - a), []).append((ids[row], Counter(grams[a:b].tolist())))
                     prints.setdefault(int(b - a), []).append(fingerprints(signs(grams[a:b]).sum(0)[None])[0])
                     known.setdefault(int(b - a), []).append(grams[a:b])
@@ -119,13 +129,26 @@ class ItemIndex:
                         best[name] = (name, begin, begin + size + SIZE - 1, alike)
         return sorted(best.values())
 
+    def short_matches(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, tuple[int, int, int, float]]]:
+        """The number of a text with item, first and last word and similarity, for each short item at its first place in the text."""
+        for n, items in self.short.items():
+            runs, begin = shingle_hashes(words, first, n)
+            hits = np.flatnonzero(among(runs, np.array(sorted(items), np.uint64)))
+            if not len(hits):
+                continue
+            texts = np.searchsorted(begin, hits, "right") - 1
+            for k in np.unique(np.stack([texts.astype(np.uint64), runs[hits]]), axis=1, return_index=True)[1]:
+                start = int(hits[k] - begin[texts[k]])
+                for name in items[int(runs[hits[k]])]:
+                    yield int(texts[k]), (name, start, start + n, 1.0)
+
 
 def contaminations(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id, item_id, first_word, end_word, similarity`` for every item that a document contains.
 
     ``docs(doc_id, text, ...)`` and ``items(item_id, text, ...)``; for a pair the
-    most similar window is given.  Null and empty texts match nothing.  Items are
-    taken in passes of bounded size, each a scan of the documents.
+    most similar window is given.  An item of fewer than five words must occur
+    word for word.  Null and empty texts match nothing.  Items are taken in passes of bounded size, each a scan of the documents.
     """
     spark = docs.sparkSession
     texts = docs.where(docs["text"].isNotNull()).select(docs["doc_id"].cast("long").alias("doc_id"), "text")
@@ -139,8 +162,12 @@ def contaminations(docs: DataFrame, items: DataFrame) -> DataFrame:
         def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for rows, data, at in slices(batch):
-                    grams, first = shingle_hashes(*word_hashes(data, at), SIZE)
-                    found = [(name, *m) for name, a, b in zip(rows.column("doc_id").to_pylist(), first, first[1:]) for m in index.value.matches(grams[a:b])]
+                    words, word = word_hashes(data, at)
+                    grams, first = shingle_hashes(words, word, SIZE)
+                    best = {(k, m[0]): m for k, (a, b) in enumerate(zip(first, first[1:])) for m in index.value.matches(grams[a:b])}
+                    best |= {(k, m[0]): m for k, m in index.value.short_matches(words, word)}
+                    names = rows.column("doc_id").to_pylist()
+                    found = [(names[k], *m) for (k, _), m in best.items()]
                     if found:
                         yield pa.record_batch([*map(pa.array, zip(*found))], names=["doc_id", "item_id", "first_word", "end_word", "similarity"])
 

@@ -114,6 +114,13 @@ def test_benchmark_items_are_found(spark):
     assert contaminations(docs, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_in_longer_texts(spark):
+    docs = frame(spark, ["one two three Red  blue\ngreen four five six red blue green", "red blue green", "red blue", "", "red blue greens and more words", "yes"])
+    items = spark.createDataFrame([(1, "red blue green"), (2, "Yes"), (3, "four five six red")], "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id, r.first_word, r.end_word) for r in contaminations(docs, items).collect())
+    assert got == [(0, 1, 3, 6), (0, 3, 6, 10), (1, 1, 0, 3), (5, 2, 0, 1)]
+
+
 def test_boilerplate_lines(spark):
     docs = spark.createDataFrame([(k, f"menu\nstory {k}\nmenu", "a") for k in range(20)] + [(90, "menu\nx", "b"), (91, None, None)], "doc_id long, text string, source string")
     got = {r.doc_id: (r.text, r.n_dropped_lines) for r in drop_boilerplate(docs, "source").collect()}
