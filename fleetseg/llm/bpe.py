@@ -15,18 +15,25 @@ import os
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+from fleetseg.llm.text_arrays import slices
 
 #: White space as Unicode defines it.
 SPACE = r"\t-\r\x20\x85\xa0  -     　"
 PIECE_CHARS, HELD_WORDS, KNOWN_WORDS, NO_RANK = 1 << 20, 200_000, 400_000, np.iinfo(np.int64).max
 
 BREAK = regex.compile(r"[ \n]")
+#: Characters beyond Latin letters and common signs.  Unicode tables differ on some of them, so the file's own rules are applied by their library.
+UNUSUAL = regex.compile(r"[^\x00-\u02ff\u2010-\u2027\u20ac]")
 
 
 def byte_characters() -> list[str]:
@@ -48,6 +55,8 @@ class WordEncoder:
         self.is_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         pattern = held["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(pattern.replace(r"\s", SPACE))
+        rules = held | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}, "pre_tokenizer": held["pre_tokenizer"]["pretokenizers"][0]}
+        self.rules = Tokenizer.from_str(json.dumps(rules))
         names = vocabulary | self.special
         self.tokens = np.empty(max(names.values()) + 1, object)
         self.tokens[[*names.values()]] = [*names]
@@ -114,9 +123,10 @@ class WordEncoder:
         for k, part in enumerate(self.is_special.split(piece) if self.is_special and self.is_special.search(piece) else [piece]):
             if k % 2:
                 found.append(part)
+            elif UNUSUAL.search(part):
+                found += [word for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(part))]
             else:
-                # Capital sigma is lowered without regard to its place in the word.
-                found += self.words.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
+                found += self.words.findall(unicodedata.normalize("NFC", part).lower())
         return found
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
@@ -180,6 +190,8 @@ def encoder(path: str) -> WordEncoder:
 def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``docs`` with a column of token ids for every whole text; a null text counts as empty.
 
+    A column called ``ids`` is replaced.
+
     ``vocabulary`` is the path of the file, which every worker must be able to read.
     """
     @F.pandas_udf("array<int>")
@@ -192,7 +204,10 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", ids: str
 
 
 def decode_ids(docs: DataFrame, vocabulary: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
-    """``docs`` with the text that the token ids stand for; null ids give an empty text."""
+    """``docs`` with the text that the token ids stand for; null ids give an empty text.
+
+    A column called ``text`` here is replaced.
+    """
     @F.pandas_udf("string")
     def decoded(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tool = encoder(vocabulary)
@@ -203,12 +218,24 @@ def decode_ids(docs: DataFrame, vocabulary: str, ids: str = "token_ids", text: s
 
 
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``doc_id``, the number of tokens, and digests of the ids and of the decoded text of every row."""
-    encoded = decode_ids(encode_texts(docs.select("doc_id", "text"), vocabulary), vocabulary)
-    return encoded.select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    """``doc_id``, the number of tokens, and digests of the ids and of the decoded text of every row.
+
+    Texts are encoded and decoded in one pass, a few megabytes at a time; tokens
+    never leave the task.  A null text counts as empty.
+    """
+    def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tool = encoder(vocabulary)
+        for batch in batches:
+            for rows, _, _ in slices(batch):
+                ids = tool.encode(rows.column("text").to_pylist())
+                yield pa.record_batch({
+                    "doc_id": rows.column("doc_id"), "n_tokens": pa.array([len(i) for i in ids], pa.int64()),
+                    "ids_sha256": pa.array([sha256(" ".join(map(str, i.tolist())).encode()).hexdigest() for i in ids], pa.string()),
+                    "decoded_sha256": pa.array([sha256(tool.decode(i).encode()).hexdigest() for i in ids], pa.string())})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInArrow(digested, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def default_vocabulary() -> str:

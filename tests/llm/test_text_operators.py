@@ -4,13 +4,14 @@ import hashlib
 import os
 import random
 import re
+import unicodedata
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetseg.llm.bpe import decode_ids, encode_texts
+from fleetseg.llm.bpe import decode_ids, encode_texts, token_digests
 from fleetseg.llm.decontamination import contaminations, drop_contaminated
 from fleetseg.llm.jaccard_join import jaccard_groups, keep_one_of_each_group
 from fleetseg.llm.line_dedup import drop_boilerplate
@@ -88,6 +89,21 @@ def test_token_ids_and_round_trip(spark, texts):
         assert row.token_ids == ids and row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_digests_agree_with_the_library_on_every_character(spark):
+    rng = random.Random(8)
+    characters = [chr(k) for k in range(0x32000) if not 0xD800 <= k < 0xE000]
+    marks = [c for c in characters if unicodedata.category(c) in ("Mn", "Cn") and (ord(c) < 0x20000)]
+    texts = [None, "", *(" ".join(f"a{c}b{c} {c}É" for c in characters[k : k + 500]) for k in range(0, len(characters), 500))]
+    texts += ["".join(rng.choice("aeé") + rng.choice(marks) + rng.choice(marks) for _ in range(200)) for _ in range(100)]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    for row in token_digests(frame(spark, texts), path).collect():
+        ids = library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
+        assert row.n_tokens == len(ids) and row.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(), row.doc_id
+        assert row.decoded_sha256 == hashlib.sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
+    assert token_digests(frame(spark, [""]).where("false"), path).collect() == []
+
+
 def test_quality_counts(spark, texts):
     odd = [*texts, "a # b\na # b\n\nc", "the cat sat on the mat with it " * 5]
     for row in assess(frame(spark, odd)).collect():
