@@ -2,6 +2,8 @@
 
 A revisit record says that a page had not changed and carries no body.  It is
 joined with the latest earlier full response for the same canonical address.
+Responses are passed on as they are; only those parts of them that a revisit
+needs are joined.
 """
 
 from __future__ import annotations
@@ -38,6 +40,7 @@ def resolve_revisits(records: DataFrame, bucket: str = "day") -> DataFrame:
     """
     rows = records.select("record_id", "url", "fetched_at", "kind", "digest", header_fields(F.col("headers")).alias("headers"), "body",
                           canonical_url(F.col("url")).alias("address"), F.date_trunc(bucket, "fetched_at").alias("bucket"))
+    is_revisit = F.coalesce(F.col("kind") == "revisit", F.lit(False))
     response = F.when(F.col("kind") == "response", F.struct("fetched_at", "record_id"))
     events = rows.where("address is not null and fetched_at is not null").select("address", "bucket", "fetched_at", "record_id", "kind", response.alias("response"))
     latest = events.groupBy("address", "bucket").agg(F.max("response").alias("last"))
@@ -46,9 +49,12 @@ def resolve_revisits(records: DataFrame, bucket: str = "day") -> DataFrame:
     within = Window.partitionBy("address", "bucket").orderBy("fetched_at", "record_id").rowsBetween(Window.unboundedPreceding, -1)
     found = events.withColumn("same_bucket", F.last("response", ignorenulls=True).over(within)).where("kind = 'revisit'").join(carried, ["address", "bucket"])
     pairs = found.select(F.col("record_id").alias("revisit_id"), F.coalesce("same_bucket", "carried")["record_id"].alias("refers_to")).where("refers_to is not null")
+    # Revisits that refer to nothing get a key of their own, so that they do not all meet in one task.
+    target = F.coalesce(F.concat(F.lit("to "), F.col("refers_to").cast("string")), F.concat(F.lit("from "), F.col("record_id").cast("string")))
     full = rows.where("kind = 'response'").select(
-        F.col("record_id").alias("refers_to"), F.struct("digest", "headers", "body").alias("full"))
-    joined = rows.join(pairs, F.col("record_id") == F.col("revisit_id"), "left").join(full, "refers_to", "left")
+        F.concat(F.lit("to "), F.col("record_id").cast("string")).alias("target"), F.struct("digest", "headers", "body").alias("full"))
+    revisits = rows.where(is_revisit).join(pairs, F.col("record_id") == F.col("revisit_id"), "left")
+    joined = revisits.withColumn("target", target).join(full, "target", "left")
 
     def differs(one: Column, other: Column) -> Column:
         return F.coalesce(one != other, F.lit(False))
@@ -56,10 +62,13 @@ def resolve_revisits(records: DataFrame, bucket: str = "day") -> DataFrame:
     changed = differs(F.col("digest"), F.col("full.digest"))
     for field in ("etag", "last-modified"):
         changed |= F.col("digest").isNull() & differs(F.try_element_at("headers", F.lit(field)), F.try_element_at("full.headers", F.lit(field)))
-    state = F.when(F.coalesce(F.col("kind") != "revisit", F.lit(True)), F.col("kind")).when(F.col("full").isNull(), "missing").when(changed, "changed").otherwise("resolved")
+    state = F.when(F.col("full").isNull(), "missing").when(changed, "changed").otherwise("resolved")
     renewed = F.map_filter("headers", lambda k, _: k.isin(*RENEWED))
     merged = F.map_concat(F.map_filter("full.headers", lambda k, _: ~F.map_contains_key(renewed, k)), renewed)
     resolved = F.col("resolution") == "resolved"
-    return joined.withColumn("resolution", state).select(
+    completed = joined.withColumn("resolution", state).select(
         "record_id", "url", "fetched_at", "resolution", F.when(resolved, F.col("refers_to")).alias("refers_to"),
         F.when(resolved, merged).otherwise(F.col("headers")).alias("headers"), F.when(resolved, F.col("full.body")).otherwise(F.col("body")).alias("body"))
+    others = rows.where(~is_revisit).select(
+        "record_id", "url", "fetched_at", F.col("kind").alias("resolution"), F.lit(None).cast(records.schema["record_id"].dataType).alias("refers_to"), "headers", "body")
+    return others.union(completed)

@@ -1,6 +1,7 @@
 """Web captures, archive records and learned scores, over small made-up rows."""
 
 import datetime as dt
+import random
 
 import numpy as np
 
@@ -43,6 +44,29 @@ def test_revisits_get_the_latest_earlier_response(spark):
     assert headers[3] == {"etag": "1", "date": "now", "server": "s"}
 
 
+def test_revisits_match_a_plain_search(spark):
+    rng = random.Random(9)
+    schema = "record_id long, url string, fetched_at timestamp, kind string, digest string, headers map<string,string>, body string"
+    rows = []
+    for k in range(400):
+        kind = rng.choice(["response", "revisit", "revisit", None])
+        rows.append((k, rng.choice([None, "http://a.org/p", "http://b.org/q"]), rng.choice([None, *(day(n / 4) for n in range(40))]), kind,
+                     rng.choice([None, "d"]) if kind == "revisit" else rng.choice("de"), {}, None if kind == "revisit" else f"body {k}"))
+
+    def expected(row):
+        if row[3] != "revisit":
+            return row[3], None, row[6]
+        earlier = [r for r in rows if r[3] == "response" and None not in (r[1], r[2], row[1], row[2]) and r[1] == row[1] and (r[2], r[0]) < (row[2], row[0])]
+        full = max(earlier, key=lambda r: (r[2], r[0]), default=None)
+        if full is None:
+            return "missing", None, None
+        return ("changed", None, None) if row[4] and row[4] != full[4] else ("resolved", full[0], full[6])
+
+    got = {r.record_id: (r.resolution, r.refers_to, r.body) for r in resolve_revisits(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {r[0]: expected(r) for r in rows}
+    assert resolve_revisits(spark.createDataFrame([], schema)).collect() == []
+
+
 def accuracy(scored, labels, column):
     rows = scored.join(labels, "doc_id").where("held_out").collect()
     hits = [np.mean([r.predicted == r[column] for r in rows if r[column] == k]) for k in (0, 1)]
