@@ -6,14 +6,15 @@ the descriptor; it enters the typed table when it has exactly the layout's
 width and every value fits its declared type, and the quarantine otherwise.
 Rows stay as typed: nothing is trimmed, case-folded or filtered.
 
-Incremental ingestion keeps an append-only delivery log: every arrival batch
+A :class:`VehicleTable` takes in one batch after another and rewrites only the
+parts of the table whose files a batch delivers.  As the latest delivery wins
+whatever the order of the batches, merging one again changes nothing.
+
+Restartable ingestion keeps an append-only delivery log: every arrival batch
 is written under its own batch folder (rewriting that folder is idempotent)
-and a ledger marker is written only after the batch's data is complete.
-The typed table and quarantine are the latest delivery per key over the
-committed batches.  Because "latest delivery wins" is order-free and
-idempotent, a run stopped before, during or after any batch and started
-again yields the same table: uncommitted batch folders are ignored and
-rewritten, committed ones are skipped.
+and a ledger marker is written only after the batch's data is complete.  The
+table then takes in the committed batches that it doesn't hold yet.  A run can
+stop before, during or after any of this and start again.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from fleetseg.operators.lines import split_lines
 from fleetseg.plans import inputs
 from fleetseg.session import new_work_folder, path_exists
 from fleetseg.sources.descriptor import FieldSpec, field_specs, typed_columns
+from fleetseg.sources.parted_table import PartedTable
 
 KEY = ("source_file", "line_no")
 DELIVERY_COLUMNS = ("line_id", "source_file", "line_no", "ingested_at", "line")
@@ -65,36 +67,85 @@ def typed_table_columns(specs: Sequence[FieldSpec]) -> list[str]:
 
 
 QUARANTINE_COLUMNS = (*KEY, "line_id", "ingested_at", "reason", "line")
+PARTS, LINES_TOGETHER = 32, 100_000
+
+
+class VehicleTable:
+    """The typed table and its quarantine below ``path``: the latest delivery of every line.
+
+    Lines are dealt to ``parts`` by file and block of ``LINES_TOGETHER`` lines, so a small
+    delivery touches few parts and a large file fills many.  A large table needs
+    more parts; their number must stay the same for one table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, specs: Sequence[FieldSpec], parts: int = PARTS):
+        types = {"string": "STRING", "integer": "INT", "number": "DOUBLE", "date": "INT"}
+        fields = ", ".join(f"`{s.name}` {types[s.field_type]}" for s in specs)
+        schema = (f"source_file STRING, line_no INT, line_id BIGINT, ingested_at TIMESTAMP, {fields}, reason STRING, line STRING, "
+                  "priority INT, replaced_typed BOOLEAN")
+        self.specs, self.parts = specs, parts
+        self.table = PartedTable(spark, path, spark.createDataFrame([], schema).schema)
 
+    def merge(self, lines: DataFrame, priority: int = 0, batches: Sequence[str] = ()) -> None:
+        """Take in a batch of delivered lines; of deliveries at the same time the higher ``priority`` wins.
 
-def write_ingested(lines: DataFrame, specs: Sequence[FieldSpec], path: str) -> None:
-    """Write the typed table and the quarantine of ``lines`` below ``path`` in one pass."""
-    typed = type_deliveries(latest_deliveries(lines), specs)
-    keep = sorted(set(typed_table_columns(specs)) | set(QUARANTINE_COLUMNS))
-    (typed.select(*keep, "status").write.partitionBy("status").mode("overwrite").parquet(path))
+        The parts that the batch touches are read, merged and written in one shuffle;
+        all others keep their files.  ``batches`` names what is taken in.
+        """
+        part = F.pmod(F.xxhash64("source_file", F.floor(F.col("line_no") / LINES_TOGETHER)), F.lit(self.parts)).cast("int").alias("part")
+        touched = [r.part for r in lines.select(part).distinct().collect()]
+        judged = type_deliveries(latest_deliveries(lines), self.specs)
+        line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+        columns = [c for c in self.table.schema.names if c not in ("line", "priority", "replaced_typed")]
+        new = judged.select(*columns, line, F.lit(priority).alias("priority"), F.lit(False).alias("replaced_typed"))
 
+        def side(rows: DataFrame, is_new: bool) -> DataFrame:
+            return rows.select(part, *KEY, F.struct(*self.table.schema.names).alias("row"), F.lit(is_new).alias("is_new"))
 
-def read_status(spark: SparkSession, path: str, status: str, columns: str) -> DataFrame:
-    """The rows written with one status; none if there were none."""
-    return spark.read.schema(f"{columns}, status STRING").parquet(path).where(F.col("status") == status).drop("status")
+        both = side(self.table.read(touched), False).union(side(new, True)).repartition("part")
+        old, fresh = (F.first(F.when(F.col("is_new") == flag, F.col("row")), ignorenulls=True).alias(name) for flag, name in ((False, "old"), (True, "fresh")))
+        order = ("ingested_at", "priority", "line_id")
+        later = F.struct(*[F.col(f"fresh.{c}") for c in order]) > F.struct(*[F.col(f"old.{c}") for c in order])
+        was_typed = F.col("old").isNotNull() & F.col("old.reason").isNull()
+        chosen = F.when(F.col("fresh").isNull() | (F.col("old").isNotNull() & ~later), F.col("old")).otherwise(F.col("fresh").withField("replaced_typed", was_typed))
+        self.table.exchange(both.groupBy("part", *KEY).agg(old, fresh).select("part", chosen.alias("row")).select("part", "row.*"), touched, batches)
 
+    def typed(self) -> DataFrame:
+        """Every line whose latest delivery is sound, with its typed fields."""
+        return self.table.read().where("reason is null").select(*typed_table_columns(self.specs))
 
-def read_typed(spark: SparkSession, path: str, specs: Sequence[FieldSpec]) -> DataFrame:
-    types = {"string": "STRING", "integer": "INT", "number": "DOUBLE", "date": "INT"}
-    fields = ", ".join(f"`{s.name}` {types[s.field_type]}" for s in specs)
-    return read_status(spark, path, TYPED_STATUS, f"source_file STRING, line_no INT, line_id BIGINT, ingested_at TIMESTAMP, {fields}").select(*typed_table_columns(specs))
+    def quarantine(self) -> DataFrame:
+        """Every line whose latest delivery failed, with the reason."""
+        return self.table.read().where("reason is not null").select(*QUARANTINE_COLUMNS)
 
+    def changes(self) -> DataFrame:
+        """The typed table with ``change``: ``kept`` for lines of priority 0, else ``updated`` or ``inserted``.
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return read_status(spark, path, QUARANTINE_STATUS, "source_file STRING, line_no INT, line_id BIGINT, ingested_at TIMESTAMP, reason STRING, line STRING")
+        A line was updated if the typed table held its key when it came.
+        """
+        change = F.when(F.col("priority") == 0, "kept").when(F.col("replaced_typed"), "updated").otherwise("inserted")
+        return self.table.read().where("reason is null").select(*typed_table_columns(self.specs), change.alias("change"))
+
+
+def vehicle_table(spark: SparkSession, folder: str, purpose: str) -> VehicleTable:
+    """A new, empty table typed by the descriptor in ``folder``."""
+    return VehicleTable(spark, new_work_folder(spark, purpose), field_specs(inputs.descriptor(spark, folder)))
 
 
 def ingest_vehicle_files(spark: SparkSession, folder: str) -> DataFrame:
     """Typed vehicle table of the latest delivery of every file line; failures go to a quarantine."""
-    specs = field_specs(inputs.descriptor(spark, folder))
-    path = new_work_folder(spark, "ingest")
-    write_ingested(inputs.lines(spark, folder), specs, path)
-    return read_typed(spark, path, specs)
+    table = vehicle_table(spark, folder, "ingest")
+    table.merge(inputs.lines(spark, folder))
+    return table.typed()
+
+
+def merge_redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed table of ``vehicle_lines`` after a later batch of corrected, outdated and new files is merged into it."""
+    table = vehicle_table(spark, folder, "merge")
+    table.merge(inputs.lines(spark, folder))
+    table.merge(inputs.redeliveries(spark, folder), priority=1)
+    return table.changes().select(*KEY, "line_id", "ingested_at", "manufacturer", "year", "euro_standard", "engine_capacity",
+                                  "fuel_type", "co2", L.COST_6000, L.COST_12000, "change")
 
 
 class DeliveryLog:
@@ -167,22 +218,21 @@ def ingest_in_batches(lines: DataFrame, root: str, unit: str = "year", max_batch
     return log.committed_batches()
 
 
-def materialize_ingested(spark: SparkSession, root: str, batches: Sequence[str] | None,
-                         specs: Sequence[FieldSpec]) -> str:
-    """Write typed table and quarantine from the committed log; returns their folder."""
-    path = f"{root}/current"
-    write_ingested(DeliveryLog(spark, root).committed(batches), specs, path)
-    return path
+def take_in_batches(log: DeliveryLog, table: VehicleTable) -> None:
+    """Merge the committed batches of ``log`` that ``table`` doesn't hold yet."""
+    known = set(table.table.batches())
+    pending = [b for b in log.committed_batches() if b not in known]
+    if pending:
+        table.merge(log.committed(pending), batches=pending)
 
 
 def append_vehicle_files_restartable(spark: SparkSession, folder: str, unit: str = "year") -> DataFrame:
     """Ingest deliveries in yearly arrival batches through a restartable log; the final typed table."""
-    specs = field_specs(inputs.descriptor(spark, folder))
+    table = vehicle_table(spark, folder, "delivery-table")
     root = new_work_folder(spark, "delivery-log")
-    lines = inputs.lines(spark, folder)
-    batches = ingest_in_batches(lines, root, unit)
-    path = materialize_ingested(spark, root, batches, specs)
-    return read_typed(spark, path, specs).select(
+    ingest_in_batches(inputs.lines(spark, folder), root, unit)
+    take_in_batches(DeliveryLog(spark, root), table)
+    return table.typed().select(
         "source_file", "line_no", "line_id", "ingested_at", "manufacturer", "year", "engine_capacity",
         "fuel_type", "fuel_cost_12000_miles")
 
@@ -201,6 +251,22 @@ FROM latest l JOIN typed t ON l.line_id = t.line_id WHERE len(t.bad_fields) = 0"
 
 
 INGEST_VEHICLE_FILES_SQL = _ingest_sql()
+
+# The latest lines of both tables judged as one table, beside the keys that the first alone would hold.
+MERGE_REDELIVERED_FILES_SQL = f"""WITH before AS ({INGEST_VEHICLE_FILES_SQL}),
+arrived AS (
+  SELECT *, 0 AS priority FROM vehicle_lines UNION ALL SELECT *, 1 FROM vehicle_redeliveries
+),
+winners AS (
+  SELECT *, 1 AS pick FROM arrived QUALIFY row_number() OVER (
+    PARTITION BY source_file, line_no ORDER BY ingested_at DESC, priority DESC, line_id DESC) = 1
+),
+after_merge AS ({INGEST_VEHICLE_FILES_SQL.replace('vehicle_lines', 'winners')})
+SELECT a.source_file, a.line_no, a.line_id, a.ingested_at, a.manufacturer, a.year, a.euro_standard, a.engine_capacity,
+  a.fuel_type, a.co2, a.fuel_cost_6000_miles, a.fuel_cost_12000_miles,
+  CASE WHEN w.priority = 0 THEN 'kept' WHEN b.line_no IS NOT NULL THEN 'updated' ELSE 'inserted' END AS change
+FROM after_merge a JOIN winners w ON w.line_id = a.line_id
+LEFT JOIN before b ON b.source_file = a.source_file AND b.line_no = a.line_no"""
 APPEND_VEHICLE_FILES_RESTARTABLE_SQL = (
     "SELECT source_file, line_no, line_id, ingested_at, manufacturer, year, engine_capacity, fuel_type, "
     f"fuel_cost_12000_miles FROM ({INGEST_VEHICLE_FILES_SQL})")

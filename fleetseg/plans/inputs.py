@@ -15,12 +15,17 @@ from fleetseg.sources.models import ClusterModel, load_model
 from fleetseg.sources.tables import read_table
 
 LINES, RECORDS, DESCRIPTOR, MODELS = "vehicle_lines", "vehicle_records", "vehicle_schema", "cluster_models"
+REDELIVERIES = "vehicle_redeliveries"
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, LINES)
 
 
+def redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, REDELIVERIES)
+
+
 def records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, RECORDS)
 

@@ -85,8 +85,12 @@ def run_ranking_job(lines: DataFrame, model, cluster: int = L.DEFAULT_CLUSTER, n
     """The ranking job: assess the lines once (writing the quarantine), assign the valid
     ones to the model's nearest centres, report the stage counts and rank the makers
     of ``cluster``."""
-    spark = lines.sparkSession
-    stored = store_assessed(lines, work or new_work_folder(spark, "ranking-job"))
+    return rank_stored(store_assessed(lines, work or new_work_folder(lines.sparkSession, "ranking-job")), model, cluster, n, drop_fallback)
+
+
+def rank_stored(stored: StoredLines, model, cluster: int = L.DEFAULT_CLUSTER, n: int = L.DEFAULT_TOP_N,
+                drop_fallback: bool = False) -> RankingReport:
+    """The ranking job over lines that are already assessed and stored."""
     counts = stage_counts_frame(stored.all, model, cluster).first().asDict()
     LOG.info("ranking job counts: %s", counts)
     valid = stored.valid

@@ -72,9 +72,9 @@ def score_and_quarantine(records: DataFrame, quarantine_path: str) -> DataFrame:
     columns = [*SCORED_COLUMNS, "euro_standard", "engine_capacity", "reject_reason"]
     assessed = assess_records(records, columns=columns).withColumn(
         "status", F.when(F.col("reject_reason").isNull(), F.lit("valid")).otherwise(F.lit("invalid")))
-    (assessed.select(*columns, "status")
-     .write.partitionBy("status").mode("errorifexists").parquet(quarantine_path))
-    stored = spark.read.parquet(quarantine_path)
+    assessed = assessed.select(*columns, "status")
+    assessed.write.partitionBy("status").mode("errorifexists").parquet(quarantine_path)
+    stored = spark.read.schema(assessed.schema).parquet(quarantine_path)
     return stored.where(F.col("status") == "valid").select(*SCORED_COLUMNS)
 
 

@@ -47,6 +47,48 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly in a folder, without checksums; none if it doesn't exist."""
+    hpath, fs = _hadoop_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if not s.getPath().getName().endswith(".crc")) if fs.exists(hpath) else []
+
+
+def claim_file(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if it was there already, so only one caller can succeed."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.mkdirs(hpath.getParent())
+    return bool(fs.createNewFile(hpath))
+
+
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text to a new file."""
+    hpath, fs = _hadoop_path(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()
+
+
+def read_text_file(spark: SparkSession, path: str) -> str:
+    """The text of a short file."""
+    hpath, fs = _hadoop_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder that this library wrote to a path that isn't in use."""
+    hpath, fs = _hadoop_path(spark, source)
+    target_path, _ = _hadoop_path(spark, target)
+    fs.mkdirs(target_path.getParent())
+    if not fs.rename(hpath, target_path):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that this library created in the same run."""
     hpath, fs = _hadoop_path(spark, path)

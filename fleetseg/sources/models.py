@@ -9,7 +9,6 @@ checks their number, so nothing unbounded reaches the driver.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,11 +110,3 @@ def read_saved_model(spark: SparkSession, path: str, model_id: int | None = None
     if not rows:
         raise ValueError(f"no model at {path}")
     return ClusterModel(_sorted_centres(rows), model_id)
-
-
-def model_table_rows(spark: SparkSession, model: ClusterModel, model_id: int,
-                     trained_at: dt.datetime | None = None) -> DataFrame:
-    """A model in the layout of the model table, ready to append to it."""
-    when = trained_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rows = [(int(model_id), when, model.k, c, [float(v) for v in center]) for c, center in model.centres]
-    return spark.createDataFrame(rows, MODEL_TABLE_SCHEMA)

@@ -17,8 +17,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``source_file`` (file name), ``line_no`` (1-based) and ``line`` of every text file below ``folder``."""
+def read_text_lines(spark: SparkSession, folder: str, with_id: bool = False) -> DataFrame:
+    """``source_file`` (file name), ``line_no`` (1-based) and ``line`` of every text file below ``folder``.
+
+    ``with_id`` adds ``line_id``, the line's number behind a hash of its file's
+    path.  It stays the same however the files are split and whatever other files
+    arrive, so jobs over delivered lines can use it.
+    """
     raw = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
            .select(F.col("value").alias("line"),
                    F.input_file_name().alias("_path"),
@@ -30,4 +35,5 @@ def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     numbered = raw.join(offsets, ["_path", "_block"])
     name = F.url_decode(F.regexp_replace(F.regexp_extract("_path", r"([^/]*)$", 1), r"\+", "%2B"))
     line_no = (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("int")
-    return numbered.select(name.alias("source_file"), line_no.alias("line_no"), "line")
+    line_id = F.concat(F.lower(F.hex(F.xxhash64("_path"))), F.lit("-"), line_no.cast("string")).alias("line_id")
+    return numbered.select(*([line_id] if with_id else []), name.alias("source_file"), line_no.alias("line_no"), "line")

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("vehicle_lines", "vehicle_records", "vehicle_schema", "cluster_models")
+TABLES = ("vehicle_lines", "vehicle_redeliveries", "vehicle_records", "vehicle_schema", "cluster_models")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -3,13 +3,12 @@ and text-file drops read back line by line."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetseg.plans import inputs
-from fleetseg.plans.ingest_jobs import (DeliveryLog, ingest_in_batches, materialize_ingested, read_quarantine,
-                                        read_typed, write_ingested)
+from fleetseg.plans.ingest_jobs import DeliveryLog, ingest_in_batches, take_in_batches, vehicle_table
 from fleetseg.session import new_work_folder
-from fleetseg.sources.descriptor import field_specs
 from fleetseg.sources.text_files import read_text_lines
 from tests.conftest import data_folder
 from tests.oracle import rows_of_spark
@@ -40,11 +39,10 @@ def _deliveries(spark):
 
 
 def test_latest_delivery_wins(spark, small):
-    specs = field_specs(inputs.descriptor(spark, small))
-    path = new_work_folder(spark, "test-ingest")
-    write_ingested(_deliveries(spark), specs, path)
-    typed = {(r.source_file, r.line_no): r for r in read_typed(spark, path, specs).collect()}
-    quarantine = {(r.source_file, r.line_no): r for r in read_quarantine(spark, path).collect()}
+    table = vehicle_table(spark, small, "test-ingest")
+    table.merge(_deliveries(spark))
+    typed = {(r.source_file, r.line_no): r for r in table.typed().collect()}
+    quarantine = {(r.source_file, r.line_no): r for r in table.quarantine().collect()}
     assert set(typed) == {("a.csv", 3), ("b.csv", 1)}
     assert typed[("a.csv", 3)].line_id == 6 and typed[("a.csv", 3)].engine_capacity == 2000
     assert quarantine[("a.csv", 1)].reason.startswith("type:") and "year" in quarantine[("a.csv", 1)].reason
@@ -53,31 +51,32 @@ def test_latest_delivery_wins(spark, small):
     assert len(quarantine) == 3
 
 
-def _table(spark, path, specs):
-    return sorted(rows_of_spark(read_typed(spark, path, specs)), key=repr)
+def _rows(table):
+    return sorted(rows_of_spark(table.typed()), key=repr), sorted(rows_of_spark(table.quarantine()), key=repr)
 
 
 def test_restart_after_any_batch_gives_same_table(spark):
     folder = data_folder("sf0.01")
-    specs = field_specs(inputs.descriptor(spark, folder))
     lines = inputs.lines(spark, folder)
-    once = new_work_folder(spark, "test-once")
-    write_ingested(lines, specs, once)
-    want = _table(spark, once, specs)
+    once = vehicle_table(spark, folder, "test-once")
+    once.merge(lines)
+
+    table = vehicle_table(spark, folder, "test-table")
 
     root = new_work_folder(spark, "test-log")
     assert len(ingest_in_batches(lines, root, "year", max_batches=3)) == 3
     # A run that died while writing the next batch: data written, ledger not updated.
     (lines.limit(5).select("line_id", "source_file", "line_no", "ingested_at", "line")
      .write.mode("overwrite").parquet(f"{root}/log/batch=20050101-00000003"))
+    take_in_batches(DeliveryLog(spark, root), table)
     ingest_in_batches(lines, root, "year", max_batches=2)
     ingest_in_batches(lines, root, "year")
     batches = ingest_in_batches(lines, root, "year")
     log = DeliveryLog(spark, root)
     assert log.committed(batches).count() == lines.count()
-    path = materialize_ingested(spark, root, batches, specs)
-    assert _table(spark, path, specs) == want
-    quarantine = read_quarantine(spark, path)
+    take_in_batches(log, table)
+    assert _rows(table) == _rows(once)
+    quarantine = table.quarantine()
     assert quarantine.count() == quarantine.select("source_file", "line_no").distinct().count()
 
 
@@ -91,12 +90,46 @@ def test_lines_that_arrive_later_in_an_ingested_year_are_applied(spark):
 
 
 def test_ingestion_of_nothing_and_of_bad_lines_only(spark, small):
-    specs = field_specs(inputs.descriptor(spark, small))
     for lines, rejected in ((_deliveries(spark).limit(0), 0), (_deliveries(spark).withColumn("line", F.lit("bad")), None)):
-        path = new_work_folder(spark, "test-empty")
-        write_ingested(lines, specs, path)
-        assert read_typed(spark, path, specs).count() == 0
-        assert rejected is None or read_quarantine(spark, path).count() == rejected
+        table = vehicle_table(spark, small, "test-empty")
+        table.merge(lines)
+        assert table.typed().count() == 0
+        assert rejected is None or table.quarantine().count() == rejected
+
+
+def test_a_merge_rewrites_only_what_it_touches(spark, small):
+    table = vehicle_table(spark, small, "test-merge")
+    rows = _deliveries(spark)
+    many = rows.union(rows.where("line_id = 2").crossJoin(spark.range(100, 140)).selectExpr("id", "concat(id, '.csv')", "1", "ingested_at", "line"))
+    table.merge(many)
+    before, folders, old = _rows(table), table.table.folders(), table.table.read()
+    batch = rows.where("line_id = 2").selectExpr("1000L as line_id", "source_file", "3 as line_no", "timestamp'2010-01-01' as ingested_at", "line")
+    table.merge(batch, priority=1)
+    after = table.table.folders()
+    assert len(folders) > 10 and sum(after[part] != folder for part, folder in folders.items()) == 1
+    assert _rows(table) != before and old.count() == 45
+    assert {r.line_id: r.change for r in table.changes().where("change <> 'kept'").collect()} == {1000: "updated"}
+    merged = _rows(table)
+    table.merge(batch, priority=1)
+    table.merge(many)
+    assert _rows(table) == merged and table.changes().where("change = 'updated'").count() == 1
+
+
+def test_a_stopped_merge_leaves_the_table_whole(spark, small, monkeypatch):
+    table = vehicle_table(spark, small, "test-stopped")
+    table.merge(_deliveries(spark).where("line_id < 6"))
+    before = _rows(table)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr("fleetseg.sources.parted_table.move", stop)
+        with pytest.raises(KeyboardInterrupt):
+            table.merge(_deliveries(spark))
+    assert _rows(table) == before
+    table.merge(_deliveries(spark))
+    assert _rows(table) != before
 
 
 def test_text_files_read_back_by_line(spark, tmp_path):

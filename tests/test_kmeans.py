@@ -194,11 +194,11 @@ def test_training_job_saves_the_model_it_reports(spark, points):
     _, folder = points
     report = training_jobs.train_segmentation(inputs.lines(spark, folder), new_work_folder(spark, "test-train"),
                                               k=5, iterations=10, seeds=(0, 1, 2))
-    saved = read_saved_model(spark, report.model_path)
+    saved = report.models.latest()
     assert saved.centres == report.result.model.centres
     valid = store_assessed(inputs.lines(spark, folder), new_work_folder(spark, "test-lines")).valid.count()
     assert sum(report.result.sizes.values()) == valid
-    quarantine = spark.read.parquet(report.quarantine_path)
+    quarantine = report.stored.rejected
     assert quarantine.count() > 0 and quarantine.where("reject_reason IS NULL").count() == 0
 
 
