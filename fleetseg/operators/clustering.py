@@ -8,8 +8,8 @@
   for every start and cluster, the coordinate sums and counts as a single
   global aggregate (partial per task, one small row to the driver).  A
   centre that loses all its points stays where it was.
-* :func:`fit_seeded` wraps ``pyspark.ml.clustering.KMeans`` (k-means||
-  initialisation, seeded) and keeps the cheapest of several seeds.
+* :func:`random_starts` draws the starts of all fits from one random sample
+  of the points; :func:`fit_seeded` fits from them and keeps the cheapest.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +59,7 @@ class FitResult:
     cost: float
 
 
-def _double(value: float) -> str:
+def double_literal(value: float) -> str:
     """A SQL double literal that reads back as exactly ``value``."""
     v = float(value)
     if not math.isfinite(v):
@@ -81,7 +82,7 @@ def _with_nearest(points: DataFrame, models: Sequence[ClusterModel], coords: Seq
     for s, model in enumerate(models):
         names = []
         for c, center in sorted(model.centres, key=lambda cc: cc[0]):
-            terms = [f"({x} - {_double(v)}) * ({x} - {_double(v)})" for x, v in zip(cols, center, strict=True)]
+            terms = [f"({x} - {double_literal(v)}) * ({x} - {double_literal(v)})" for x, v in zip(cols, center, strict=True)]
             name = f"_d{s}_{c}"
             distances.append(f"{' + '.join(terms)} AS {name}")
             names.append((int(c), name))
@@ -91,7 +92,7 @@ def _with_nearest(points: DataFrame, models: Sequence[ClusterModel], coords: Seq
     return staged.selectExpr(*cols, *chosen, *[f"_d{s}" for s in range(len(models))])
 
 
-def _per_start(points: DataFrame, models: Sequence[ClusterModel], coords: Sequence[str]) -> DataFrame:
+def per_start(points: DataFrame, models: Sequence[ClusterModel], coords: Sequence[str]) -> DataFrame:
     """One row per point and start: ``start, cluster, distance`` and the coordinates."""
     near = _with_nearest(points, models, coords)
     pairs = ", ".join(f"named_struct('start', {s}, 'cluster', _c{s}, 'distance', _d{s})"
@@ -108,7 +109,7 @@ def lloyd_step(points: DataFrame, models: Sequence[ClusterModel],
     exchange carries a few rows per task whatever the data size.
     """
     sums = [F.sum(c).alias(f"s{d}") for d, c in enumerate(coords)]
-    rows = (_per_start(points, models, coords).groupBy("start", "cluster")
+    rows = (per_start(points, models, coords).groupBy("start", "cluster")
             .agg(F.count(F.lit(1)).alias("n"), *sums).collect())
     stats = {(r.start, r.cluster): r for r in rows}
     updated = []
@@ -127,7 +128,7 @@ def lloyd_step(points: DataFrame, models: Sequence[ClusterModel],
 def final_costs(points: DataFrame, models: Sequence[ClusterModel],
                 coords: Sequence[str] = POINT) -> list[tuple[dict[int, int], float]]:
     """Sizes and total cost of the final assignment of each model, in one pass."""
-    rows = (_per_start(points, models, coords).groupBy("start", "cluster")
+    rows = (per_start(points, models, coords).groupBy("start", "cluster")
             .agg(F.count(F.lit(1)).alias("n"), F.sum("distance").alias("cost")).collect())
     out = []
     for s, model in enumerate(models):
@@ -186,42 +187,43 @@ def vectors(points: DataFrame, coords: Sequence[str] = POINT, out: str = "featur
     return points.withColumn(out, array_to_vector(F.array(*[F.col(c).cast("double") for c in coords])))
 
 
-def fit_seeded(points: DataFrame, k: int = 5, iterations: int = 10, seeds: Sequence[int] = (0,),
-               coords: Sequence[str] = POINT, materialize_points: bool = True,
-               concurrency: int = 8) -> FitResult:
-    """Fit ``pyspark.ml`` k-means once per seed; keep the cheapest by recomputed cost.
-
-    The fits are independent Spark jobs and run ``concurrency`` at a time
-    from driver threads; the costs of all fitted models are then computed
-    against their final centres in one shared pass (the ML summary's cost
-    refers to the assignment before the last update).  Inputs with fewer
-    distinct points than ``k`` give fewer centres.
-    """
-    from concurrent.futures import ThreadPoolExecutor
+SAMPLE_ROWS = 10_000
 
-    from pyspark.ml.clustering import KMeans
 
-    def run(pts: DataFrame) -> FitResult:
-        data = vectors(pts, coords)
+def spread_centres(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Up to ``k`` rows of ``sample`` that lie far apart (k-means++, best of a few draws for each centre)."""
+    rng = np.random.default_rng(seed)
+    chosen = [sample[rng.integers(len(sample))]]
+    nearest = ((sample - chosen[0]) ** 2).sum(axis=1)
+    while len(chosen) < k and nearest.max() > 0:
+        drawn = sample[rng.choice(len(sample), 2 + int(math.log(k)), p=nearest / nearest.sum())]
+        left = np.minimum(nearest, ((sample - drawn[:, None]) ** 2).sum(axis=2))
+        best = int(left.sum(axis=1).argmin())
+        chosen.append(drawn[best])
+        nearest = left[best]
+    return np.array(chosen)
 
-        def fit(seed: int) -> ClusterModel:
-            fitted = KMeans(k=k, maxIter=iterations, seed=int(seed), featuresCol="features").fit(data)
-            return ClusterModel(tuple((i, tuple(float(v) for v in c))
-                                      for i, c in enumerate(fitted.clusterCenters())), int(seed))
 
-        with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(seeds)))) as pool:
-            models = list(pool.map(fit, seeds))
-        finals = final_costs(pts, models, coords)
-        results = [FitResult(int(seed), m, sizes, cost) for seed, m, (sizes, cost) in zip(seeds, models, finals)]
-        return min(results, key=lambda r: (r.cost, r.start_id))
+def random_starts(points: DataFrame, fits: Sequence[tuple[int, int]], coords: Sequence[str] = POINT,
+                  sample_rows: int = SAMPLE_ROWS) -> list[ClusterModel]:
+    """A start for each ``(k, seed)`` of ``fits``, named by its seed, all from one pass over the points.
 
-    projected = points.select(*coords)
-    if projected.isEmpty():
+    Every row gets a random number; each task keeps the ``sample_rows`` smallest and
+    so does the driver.  Samples with fewer distinct points than ``k`` give fewer centres.
+    """
+    rows = points.select(*coords).orderBy(F.rand(fits[0][1])).limit(sample_rows).collect()
+    if not rows:
         raise ValueError("k-means needs at least one point")
-    if not materialize_points:
-        return run(projected)
-    with materialized(projected, "kmeans-points") as pts:
-        return run(pts)
+    sample = np.array(rows, float)
+    return [ClusterModel(tuple((i, tuple(map(float, c))) for i, c in enumerate(spread_centres(sample, k, seed))), seed) for k, seed in fits]
+
+
+def fit_seeded(points: DataFrame, k: int = 5, iterations: int = 10, seeds: Sequence[int] = (0,),
+               coords: Sequence[str] = POINT) -> FitResult:
+    """Fit from one random start per seed, all in the same passes; keep the cheapest (ties: lowest seed)."""
+    with materialized(points.select(*coords), "kmeans-points") as pts:
+        starts = random_starts(pts, [(k, int(seed)) for seed in seeds], coords)
+        return cheapest(lloyd_fit(pts, starts, iterations, coords, materialize_points=False))
 
 
 def score_order(model: ClusterModel, score_dim: int = 1) -> list[int]:

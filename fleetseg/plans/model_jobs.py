@@ -16,10 +16,11 @@ from fleetseg import layout as L
 from fleetseg.operators.clustering import assign, model_cost, ordered_by_score
 from fleetseg.operators.reports import (best_cluster as choose_best_cluster, count_by, rank_all, ranking_order,
                                         sizes_per_cluster, top_n, top_n_per_group)
+from fleetseg.operators.separation import silhouettes
 from fleetseg.plans import inputs
-from fleetseg.plans.sql_text import LATEST_MODEL_CTE, SCORED_RECORDS_CTE, assign_cte, model_cte
-from fleetseg.session import new_work_folder
-from fleetseg.sources.models import latest_model_id, latest_model_ids, read_saved_model, save_model
+from fleetseg.plans.sql_text import LATEST_MODEL_CTE, SCORED_RECORDS_CTE, assign_cte, lloyd_cte, model_cte
+from fleetseg.session import materialized, new_work_folder
+from fleetseg.sources.models import latest_model_id, latest_model_ids, load_model, read_saved_model, save_model
 
 _ASSIGNED = f"WITH {SCORED_RECORDS_CTE}, {LATEST_MODEL_CTE}, {assign_cte('scored', 'assigned')}"
 
@@ -283,6 +284,35 @@ SAVE_CLUSTER_MODEL_SQL = """SELECT DISTINCT cluster, center FROM cluster_models
 WHERE model_id = (SELECT model_id FROM cluster_models ORDER BY trained_at DESC, model_id DESC LIMIT 1)"""
 
 
-def ordered_model(spark: SparkSession, folder: str, model_id: int | None = None):
-    """The chosen model renumbered by ascending centre score (see :func:`order_model_clusters`)."""
-    return ordered_by_score(inputs.model(spark, folder, model_id))
+def compare_models_by_silhouette(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each saved model separates all valid records: its mean silhouette with squared distances.
+
+    NULL for a model with fewer than two clusters in use.
+    """
+    models = inputs.models(spark, folder)
+    chosen = [load_model(models, r.model_id) for r in models.select("model_id").distinct().orderBy("model_id").collect()]
+    with materialized(inputs.scored_records(spark, folder, columns=inputs.POINTS_ONLY), "silhouette-points") as points:
+        found = silhouettes(points, chosen)
+    rows = [(m.model_id, m.k, *values) for m, values in zip(chosen, found)]
+    return spark.createDataFrame(rows, "model_id BIGINT, k INT, used_clusters INT, n_points BIGINT, silhouette DOUBLE")
+
+
+COMPARE_MODELS_BY_SILHOUETTE_SQL = f"""WITH {SCORED_RECORDS_CTE}, {lloyd_cte('scored', 'true', iterations=0)},
+spreads AS (
+  SELECT model_id, cluster, count(*) AS n, avg(standard) AS x, avg(score) AS y, var_pop(standard) + var_pop(score) AS v
+  FROM a0 GROUP BY model_id, cluster),
+held AS (SELECT model_id, list({{'cluster': cluster, 'n': n, 'x': x, 'y': y, 'v': v}}) AS spread FROM spreads GROUP BY model_id),
+near AS (
+  SELECT a0.model_id, list_transform(spread, lambda s: {{'own': s.cluster = a0.cluster, 'n': s.n,
+    'd': (standard - s.x) * (standard - s.x) + (score - s.y) * (score - s.y) + s.v}}) AS ds
+  FROM a0 JOIN held USING (model_id)),
+sides AS (
+  SELECT model_id, list_filter(ds, lambda d: d.own)[1] AS own, list_min(list_transform(list_filter(ds, lambda d: NOT d.own), lambda d: d.d)) AS b FROM near),
+valued AS (
+  SELECT model_id, CASE WHEN b IS NULL THEN NULL WHEN own.n = 1 OR greatest(b, own.d) = 0 THEN 0
+    ELSE (b - own.d * own.n / (own.n - 1)) / greatest(b, own.d * own.n / (own.n - 1)) END AS value FROM sides)
+SELECT m.model_id, CAST(count(DISTINCT m.cluster) AS INTEGER) AS k,
+  CAST((SELECT count(*) FROM spreads s WHERE s.model_id = m.model_id) AS INTEGER) AS used_clusters,
+  (SELECT count(*) FROM valued v WHERE v.model_id = m.model_id) AS n_points,
+  (SELECT avg(value) FROM valued v WHERE v.model_id = m.model_id) AS silhouette
+FROM cluster_models m GROUP BY m.model_id"""

@@ -209,11 +209,11 @@ def test_score_order_breaks_ties_by_standard_then_id():
 
 
 def test_centre_literals_read_back_exactly(spark):
-    from fleetseg.operators.clustering import _double
+    from fleetseg.operators.clustering import double_literal
 
     values = [0.1, -3.5, 1.2345678901234567e11, 5e-324, -1.7976931348623157e308, 2.0 / 3.0, -0.0]
-    row = spark.range(1).selectExpr(*[f"{_double(v)} AS v{i}" for i, v in enumerate(values)]).first()
+    row = spark.range(1).selectExpr(*[f"{double_literal(v)} AS v{i}" for i, v in enumerate(values)]).first()
     assert [row[f"v{i}"] for i in range(len(values))] == values
     for bad in (float("nan"), float("inf")):
         with pytest.raises(ValueError):
-            _double(bad)
+            double_literal(bad)
