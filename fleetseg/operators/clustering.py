@@ -4,9 +4,8 @@
   the centres are literals inside the projection).
 * :func:`model_cost` is the within-cluster sum of squared errors.
 * :func:`lloyd_fit` runs a fixed number of Lloyd updates from given starts.
-  All starts advance together: one pass over the points per update computes,
-  for every start and cluster, the coordinate sums and counts as a single
-  global aggregate (partial per task, one small row to the driver).  A
+  All starts advance together: one pass over the points per update adds up
+  the coordinates and counts of every start's clusters inside each task.  A
   centre that loses all its points stays where it was.
 * :func:`random_starts` draws the starts of all fits from one random sample
   of the points; :func:`fit_seeded` fits from them and keeps the cheapest.
@@ -15,10 +14,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,27 +100,57 @@ def per_start(points: DataFrame, models: Sequence[ClusterModel], coords: Sequenc
     return near.selectExpr(*[f"`{c}`" for c in coords], f"inline(array({pairs}))")
 
 
-def lloyd_step(points: DataFrame, models: Sequence[ClusterModel],
-               coords: Sequence[str] = POINT) -> list[ClusterModel]:
-    """One Lloyd update of every model in ``models``, computed in one pass.
+@dataclass(frozen=True)
+class Sums:
+    """What one cluster's points add up to: their number, coordinates and squared distances to the centre."""
+
+    n: int
+    coords: tuple[float, ...]
+    cost: float
+
 
-    The pass aggregates by ``(start, cluster)``: each task reduces its rows
-    to at most one row per start and cluster before the shuffle, so the
-    exchange carries a few rows per task whatever the data size.
+def cluster_sums(points: DataFrame, models: Sequence[ClusterModel],
+                 coords: Sequence[str] = POINT) -> list[dict[int, Sums]]:
+    """The sums of every used cluster of each model, with points at their nearest centre, in one pass.
+
+    Each task adds up its points in numpy and gives one row for each model and
+    cluster, so the shuffle carries a few rows per task whatever the data size.
+    The centres travel with the task: Spark's plan stays the same in every pass and
+    is not compiled again.
     """
-    sums = [F.sum(c).alias(f"s{d}") for d, c in enumerate(coords)]
-    rows = (per_start(points, models, coords).groupBy("start", "cluster")
-            .agg(F.count(F.lit(1)).alias("n"), *sums).collect())
-    stats = {(r.start, r.cluster): r for r in rows}
+    ids = [np.array(model.clusters) for model in models]
+    centres = [np.array([model.center(c) for c in model.clusters]) for model in models]
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = [np.zeros((len(c), len(coords) + 2)) for c in centres]
+        for batch in batches:
+            values = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+            for total, centre in zip(totals, centres):
+                distances = sum((v[:, None] - centre[:, d]) ** 2 for d, v in enumerate(values))
+                nearest = distances.argmin(axis=1)
+                for k, weights in enumerate([None, distances[np.arange(len(nearest)), nearest], *values]):
+                    total[:, k] += np.bincount(nearest, weights, len(centre))
+        rows = np.concatenate([np.c_[np.full(len(t), s), ids[s], t] for s, t in enumerate(totals)])
+        rows = rows[rows[:, 2] > 0]
+        kinds = [pa.int32(), pa.int32(), pa.int64(), *[pa.float64()] * (len(coords) + 1)]
+        yield pa.record_batch([pa.array(c).cast(kind) for c, kind in zip(rows.T, kinds)], names=names)
+
+    names = ["start", "cluster", "n", "cost", *[f"s{d}" for d in range(len(coords))]]
+    schema = "start int, cluster int, n long, cost double, " + ", ".join(f"{name} double" for name in names[4:])
+    rows = (points.select(*[F.col(c).cast("double").alias(c) for c in coords]).mapInArrow(added, schema)
+            .groupBy("start", "cluster").agg(*[F.sum(c).alias(c) for c in names[2:]]).collect())
+    out: list[dict[int, Sums]] = [{} for _ in models]
+    for r in sorted(rows):
+        out[r.start][r.cluster] = Sums(r.n, tuple(r[name] for name in names[4:]), r.cost)
+    return out
+
+
+def lloyd_step(points: DataFrame, models: Sequence[ClusterModel],
+               coords: Sequence[str] = POINT) -> list[ClusterModel]:
+    """One Lloyd update of every model in ``models``, computed in one pass."""
     updated = []
-    for s, model in enumerate(models):
-        centres = []
-        for c, center in model.centres:
-            r = stats.get((s, c))
-            if r is not None and r.n:
-                centres.append((c, tuple(r[f"s{d}"] / r.n for d in range(len(coords)))))
-            else:
-                centres.append((c, center))
+    for model, sums in zip(models, cluster_sums(points, models, coords)):
+        centres = [(c, tuple(s / sums[c].n for s in sums[c].coords) if c in sums else center) for c, center in model.centres]
         updated.append(ClusterModel(tuple(centres), model.model_id))
     return updated
 
@@ -128,15 +158,8 @@ def lloyd_step(points: DataFrame, models: Sequence[ClusterModel],
 def final_costs(points: DataFrame, models: Sequence[ClusterModel],
                 coords: Sequence[str] = POINT) -> list[tuple[dict[int, int], float]]:
     """Sizes and total cost of the final assignment of each model, in one pass."""
-    rows = (per_start(points, models, coords).groupBy("start", "cluster")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("distance").alias("cost")).collect())
-    out = []
-    for s, model in enumerate(models):
-        mine = [r for r in rows if r.start == s]
-        sizes = {c: 0 for c in model.clusters}
-        sizes.update({r.cluster: int(r.n) for r in mine})
-        out.append((sizes, float(sum(r.cost for r in mine))))
-    return out
+    return [({c: sums[c].n if c in sums else 0 for c in model.clusters}, float(sum(s.cost for s in sums.values())))
+            for model, sums in zip(models, cluster_sums(points, models, coords))]
 
 
 def lloyd_fit(points: DataFrame, starts: Sequence[ClusterModel], iterations: int = 10,
