@@ -148,6 +148,17 @@ def test_boilerplate_of_small_hosts(spark):
     assert {r.doc_id: r.text for r in drop_boilerplate(docs, "source").collect()} == {k: f"story {k}" for k in range(55)} | {60: "menu\nstory"}
 
 
+def test_a_menu_longer_than_the_pages_own_text(spark):
+    menu = "\n".join(f"Our products and services {part}" for part in ("home", "news", "help", "shop"))
+    docs = spark.createDataFrame([(k, f"{menu}\nstory {k} has only a few words", "a", 7) for k in range(40)], "doc_id long, text string, source string, n_dropped_lines long")
+    assert {(r.text, r.n_dropped_lines) for r in drop_boilerplate(docs, "source").collect()} == {(f"story {k} has only a few words", 4) for k in range(40)}
+
+
+def test_copies_of_a_page_count_once(spark):
+    pages = ["a line that only this page has\nand another"] * 30 + [f"own text {k}" for k in range(60)]
+    assert sorted(r.text for r in drop_boilerplate(frame(spark, pages), "source").collect()) == sorted(pages)
+
+
 def test_a_page_with_many_copies_keeps_its_text(spark):
     body = [f"line {k} of the copied page" for k in range(12)]
     copies = ["\n".join(["menu", *body])] * 10 + ["\n".join(["menu", *body[:k], f"changed {k}", *body[k + 1 :]]) for k in range(10)]
