@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetseg.llm.labelled import fit_logistic, held_out, labelled_sample, probability
-from fleetseg.llm.text_arrays import slices, word_hashes
+from fleetseg.llm.text_arrays import slices, text_buffer, word_hashes
 
 #: Classes of bytes whose share in a line is a feature.
 CLASSES = [b"#*$%&|<>", bytes(range(65, 91)), b"!?", b"0123456789", b".,;:", b"()[]{}=_/\\+~^@`"]
@@ -97,7 +97,7 @@ def good_lines(odds: np.ndarray, first: np.ndarray, agree: float) -> tuple[np.nd
 
 
 def document_scores(model: LineModel, data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Mean log-odds of a document's lines being good, weighted by line length; 0 without lines."""
+    """Mean probability of a document's lines being good, weighted by line length; 0.5 without lines."""
     features, size, first = line_features(data, at)
     good = good_lines(features @ model.weights, first, model.agree)[0]
     text = np.repeat(np.arange(len(at) - 1), np.diff(first))
@@ -106,7 +106,12 @@ def document_scores(model: LineModel, data: np.ndarray, at: np.ndarray) -> np.nd
 
 
 def train(texts: list[str], labels: np.ndarray, turns: int = 200) -> LineModel:
-    """Fits the field by gradient steps on its log-likelihood; a document's label is the label of all its lines."""
+    """Fits the field by gradient steps on its log-likelihood; a document's label is the label of all its lines.
+
+    Without texts every document scores 0.5.
+    """
+    if not texts:
+        return LineModel(np.zeros(line_features(*text_buffer(pa.array(["x"])))[0].shape[1]), 0.0, np.zeros(2))
     batch = pa.record_batch({"text": pa.array(texts, pa.string()), "label": pa.array(labels, pa.float64())})
     parts = [(*line_features(data, at), rows.column("label").to_numpy()) for rows, data, at in slices(batch)]
     features = np.concatenate([p[0] for p in parts])
@@ -126,7 +131,7 @@ def train(texts: list[str], labels: np.ndarray, turns: int = 200) -> LineModel:
         values += 0.1 * mean / (1 - 0.9**turn) / (np.sqrt(square / (1 - 0.99**turn)) + 1e-8)
         values[-1] = min(values[-1], 2.0)
     model = LineModel(values[:-1], float(values[-1]), np.zeros(2))
-    scores = np.concatenate([document_scores(model, data, at) for _, data, at in slices(batch)]) if texts else np.zeros(0)
+    scores = np.concatenate([document_scores(model, data, at) for _, data, at in slices(batch)])
     return LineModel(model.weights, model.agree, fit_logistic(scores[:, None], labels))
 
 

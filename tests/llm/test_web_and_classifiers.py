@@ -98,3 +98,11 @@ def test_scores_of_odd_texts(spark):
     texts, labels = ["fine words here"] * 20 + ["### %%% ###"] * 20, np.repeat([1.0, 0.0], 20)
     for score, train in ((line_quality.score, line_quality.train), (toxicity.score, toxicity.train)):
         assert all(0 <= r.score <= 1 for r in score(odd, train(texts, labels)).collect())
+
+
+def test_scores_without_labels(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    for operator in (line_quality, toxicity):
+        model = operator.train([], np.zeros(0))
+        assert [r.score for r in operator.score(docs, model).collect()] == [0.5, 0.5]
+        assert operator.score(docs.limit(0), model).collect() == []
