@@ -2,7 +2,8 @@
 
 Each stage takes all that its predecessor kept and returns documents with the
 same columns; the last one returns token ids.  Results are written between
-stages, so a run that stops can go on from the last finished one.
+stages, so a run that stops can go on from the last finished one.  A finished
+run leaves the token ids only.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from fleetseg.llm.decontamination import drop_contaminated
 from fleetseg.llm.jaccard_join import keep_one_of_each_group
 from fleetseg.llm.line_dedup import drop_boilerplate
 from fleetseg.llm.quality_rules import keep_good_documents
-from fleetseg.llm.stored import stored
+from fleetseg.llm.stored import temporary_tables
+from fleetseg.session import move, new_work_folder, path_exists, remove_own_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,9 +53,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents in ``folder``."""
-    docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+def run(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """All stages over the documents in ``folder``.
+
+    ``work`` names the folder of this run (default: a new one below the checkpoint
+    folder).  A run started again with the same one skips the stages that were
+    finished.  Each start removes the tables it made itself once they are no longer needed.
+    """
+    work = (work or new_work_folder(spark, "corpus")).rstrip("/")
+    paths = [f"{work}/{k}-{name.replace(' ', '-')}" for k, (name, _) in enumerate(STAGES, 1)]
+    done = max((k for k, path in enumerate(paths, 1) if path_exists(spark, path)), default=0)
+    docs = spark.read.parquet(paths[done - 1] if done else f"{folder.rstrip('/')}/documents.parquet")
+    for k in range(done, len(STAGES)):
+        writing = new_work_folder(spark, "corpus-stage")
+        with temporary_tables(spark):
+            STAGES[k][1](spark, docs, folder).write.parquet(writing)
+        move(spark, writing, paths[k])
+        if k > done:
+            remove_own_folder(spark, paths[k - 1])
+        docs = spark.read.parquet(paths[k])
     return docs
