@@ -25,7 +25,7 @@ from fleetseg.operators.reports import best_cluster, count_by, ranking_order, st
 from fleetseg.plans import inputs
 from fleetseg.plans.sql_text import (ASSESSED_LINES_CTE, LATEST_MODEL_CTE, REPAIRED_LINES_CTE, SPLIT_FIELDS,
                                      assessed_lines_cte, assign_cte, integer, number, year)
-from fleetseg.session import new_work_folder
+from fleetseg.session import new_work_folder, remove_own_folder
 from fleetseg.sources.descriptor import field_specs
 
 LOG = logging.getLogger(__name__)
@@ -61,6 +61,11 @@ class StoredLines:
     def rejected(self) -> DataFrame:
         return self.all.where(F.col("outcome") == "rejected")
 
+    def keep_quarantine_only(self) -> None:
+        """Remove the points and dropped lines, which this run wrote and no longer needs."""
+        for outcome in ("valid", "dropped"):
+            remove_own_folder(self.spark, f"{self.path}/outcome={outcome}")
+
 
 def store_assessed(lines: DataFrame, path: str) -> StoredLines:
     """Assess every line once and write the result by outcome (the line text only for rejects)."""
@@ -84,8 +89,16 @@ def run_ranking_job(lines: DataFrame, model, cluster: int = L.DEFAULT_CLUSTER, n
                     work: str | None = None, drop_fallback: bool = False) -> RankingReport:
     """The ranking job: assess the lines once (writing the quarantine), assign the valid
     ones to the model's nearest centres, report the stage counts and rank the makers
-    of ``cluster``."""
-    return rank_stored(store_assessed(lines, work or new_work_folder(lines.sparkSession, "ranking-job")), model, cluster, n, drop_fallback)
+    of ``cluster``.  Of what the job writes, only the quarantine stays."""
+    stored = store_assessed(lines, work or new_work_folder(lines.sparkSession, "ranking-job"))
+    report = rank_stored(stored, model, cluster, n, drop_fallback)
+    stored.keep_quarantine_only()
+    return report
+
+
+def finished(ranking: DataFrame) -> DataFrame:
+    """The few rows of a top-n report as a table of their own."""
+    return ranking.sparkSession.createDataFrame(ranking.collect(), ranking.schema)
 
 
 def rank_stored(stored: StoredLines, model, cluster: int = L.DEFAULT_CLUSTER, n: int = L.DEFAULT_TOP_N,
@@ -96,7 +109,7 @@ def rank_stored(stored: StoredLines, model, cluster: int = L.DEFAULT_CLUSTER, n:
     valid = stored.valid
     if drop_fallback:
         valid = valid.where(~F.col("is_fallback"))
-    ranking = rank_members(members(assign(valid, model), cluster), n)
+    ranking = finished(rank_members(members(assign(valid, model), cluster), n))
     return RankingReport(ranking, counts, quarantine_frame(stored.rejected), model.model_id)
 
 
@@ -355,7 +368,8 @@ def rank_best_cluster_manufacturers(spark: SparkSession, folder: str, model_id:
     schema = "cluster INT, rank INT, manufacturer STRING, vehicle_count BIGINT"
     if best is None:
         return spark.createDataFrame([], schema)
-    ranked = rank_members(members(assigned, best.cluster), n)
+    ranked = finished(rank_members(members(assigned, best.cluster), n))
+    stored.keep_quarantine_only()
     return ranked.select(F.lit(best.cluster).cast("int").alias("cluster"), "rank", "manufacturer", "vehicle_count")
 
 

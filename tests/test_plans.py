@@ -7,7 +7,8 @@ import re
 import pytest
 
 from fleetseg.operators.lines import assess_lines, valid_points
-from fleetseg.plans import line_jobs, model_jobs, record_jobs
+from fleetseg.plans import inputs, line_jobs, model_jobs, record_jobs
+from fleetseg.session import file_names, new_work_folder
 from fleetseg.sources.tables import read_table
 from tests.conftest import data_folder
 
@@ -22,8 +23,18 @@ def plan_of(df) -> str:
     return out.getvalue()
 
 
+def ranked_lines(spark, folder):
+    """The ranking job's work from the raw lines to the top ten, without the copy that it writes between."""
+    assigned, _ = inputs.assigned_lines(spark, folder)
+    return line_jobs.rank_members(line_jobs.members(assigned, 4))
+
+
+def prepared_lines(spark, folder):
+    return valid_points(inputs.assessed_lines(spark, folder, line_jobs.STORED_COLUMNS))
+
+
 @pytest.mark.parametrize("job", [
-    line_jobs.rank_cluster_manufacturers, line_jobs.stage_counts, line_jobs.prepare_vehicle_lines,
+    ranked_lines, line_jobs.stage_counts, prepared_lines,
     record_jobs.factor_product, model_jobs.kmeans_assign, model_jobs.cluster_profile,
     model_jobs.top_manufacturers_each_cluster, model_jobs.compare_model_assignments,
 ], ids=lambda f: f.__name__)
@@ -46,7 +57,7 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark):
 
 
 def test_top_n_is_a_per_task_top_n(spark):
-    plan = plan_of(line_jobs.rank_cluster_manufacturers(spark, data_folder("sf0.001")))
+    plan = plan_of(ranked_lines(spark, data_folder("sf0.001")))
     assert "TakeOrderedAndProject" in plan
     exchanges = re.findall(r"^\(\d+\) Exchange", plan, re.M)
     assert len(exchanges) <= 2  # the spread of a single-split input and the count's shuffle
@@ -55,3 +66,12 @@ def test_top_n_is_a_per_task_top_n(spark):
 def test_count_is_partial_then_final(spark):
     plan = plan_of(model_jobs.manufacturer_counts(spark, data_folder("sf0.001")))
     assert "partial_count" in plan
+
+
+def test_a_ranking_leaves_only_its_quarantine(spark):
+    lines = read_table(spark, data_folder("sf0.001"), "vehicle_lines")
+    work = new_work_folder(spark, "test-ranking")
+    report = line_jobs.run_ranking_job(lines, inputs.model(spark, data_folder("sf0.001")), work=work)
+    assert [name for name in file_names(spark, work) if name != "_SUCCESS"] == ["outcome=rejected"]
+    assert report.ranking.count() == 10 and report.quarantine.count() == report.counts["raw_lines"] - report.counts["valid"] - (
+        report.counts["width_ok"] - report.counts["kept"])
