@@ -102,17 +102,32 @@ def per_start(points: DataFrame, models: Sequence[ClusterModel], coords: Sequenc
 
 @dataclass(frozen=True)
 class Sums:
-    """What one cluster's points add up to: their number, coordinates and squared distances to the centre."""
+    """What one cluster's points add up to: their number, coordinates and squared distances to the centre.
+
+    ``cost`` is taken after scaling, ``plain_cost`` in original units.
+    """
 
     n: int
     coords: tuple[float, ...]
     cost: float
+    plain_cost: float
+
+
+@dataclass(frozen=True)
+class Spans:
+    """Which points each of several fits sees: those whose ``column`` lies in its span, the end left out."""
+
+    column: str
+    spans: tuple[tuple[int, int], ...]
 
 
 def cluster_sums(points: DataFrame, models: Sequence[ClusterModel],
-                 coords: Sequence[str] = POINT) -> list[dict[int, Sums]]:
+                 coords: Sequence[str] = POINT, seen: Spans | None = None, scales: Sequence[float] | None = None) -> list[dict[int, Sums]]:
     """The sums of every used cluster of each model, with points at their nearest centre, in one pass.
 
+    ``seen`` limits each model to its own part of the points.  Differences are divided
+    by ``scales`` before they are squared; an infinite scale leaves a coordinate out.
+
     Each task adds up its points in numpy and gives one row for each model and
     cluster, so the shuffle carries a few rows per task whatever the data size.
     The centres travel with the task: Spark's plan stays the same in every pass and
@@ -120,39 +135,48 @@ def cluster_sums(points: DataFrame, models: Sequence[ClusterModel],
     """
     ids = [np.array(model.clusters) for model in models]
     centres = [np.array([model.center(c) for c in model.clusters]) for model in models]
+    divisors = scales or [1.0] * len(coords)
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = [np.zeros((len(c), len(coords) + 2)) for c in centres]
+        totals = [np.zeros((len(c), len(coords) + 3)) for c in centres]
         for batch in batches:
-            values = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-            for total, centre in zip(totals, centres):
-                distances = sum((v[:, None] - centre[:, d]) ** 2 for d, v in enumerate(values))
+            every = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+            for s, (total, centre) in enumerate(zip(totals, centres)):
+                values = every
+                if seen:
+                    low, high = seen.spans[s]
+                    values = [v[(every[-1] >= low) & (every[-1] < high)] for v in every[:-1]]
+                distances = sum(((v[:, None] - centre[:, d]) / divisors[d]) ** 2 for d, v in enumerate(values))
                 nearest = distances.argmin(axis=1)
-                for k, weights in enumerate([None, distances[np.arange(len(nearest)), nearest], *values]):
+                plain = sum((v - centre[nearest, d]) ** 2 for d, v in enumerate(values))
+                for k, weights in enumerate([None, distances[np.arange(len(nearest)), nearest], plain, *values]):
                     total[:, k] += np.bincount(nearest, weights, len(centre))
         rows = np.concatenate([np.c_[np.full(len(t), s), ids[s], t] for s, t in enumerate(totals)])
         rows = rows[rows[:, 2] > 0]
-        kinds = [pa.int32(), pa.int32(), pa.int64(), *[pa.float64()] * (len(coords) + 1)]
+        kinds = [pa.int32(), pa.int32(), pa.int64(), *[pa.float64()] * (len(coords) + 2)]
         yield pa.record_batch([pa.array(c).cast(kind) for c, kind in zip(rows.T, kinds)], names=names)
 
-    names = ["start", "cluster", "n", "cost", *[f"s{d}" for d in range(len(coords))]]
-    schema = "start int, cluster int, n long, cost double, " + ", ".join(f"{name} double" for name in names[4:])
-    rows = (points.select(*[F.col(c).cast("double").alias(c) for c in coords]).mapInArrow(added, schema)
+    names = ["start", "cluster", "n", "cost", "plain_cost", *[f"s{d}" for d in range(len(coords))]]
+    schema = "start int, cluster int, n long, " + ", ".join(f"{name} double" for name in names[3:])
+    needed = [*coords, *([seen.column] if seen else [])]
+    rows = (points.select(*[F.col(c).cast("double").alias(c) for c in needed]).mapInArrow(added, schema)
             .groupBy("start", "cluster").agg(*[F.sum(c).alias(c) for c in names[2:]]).collect())
     out: list[dict[int, Sums]] = [{} for _ in models]
     for r in sorted(rows):
-        out[r.start][r.cluster] = Sums(r.n, tuple(r[name] for name in names[4:]), r.cost)
+        out[r.start][r.cluster] = Sums(r.n, tuple(r[name] for name in names[5:]), r.cost, r.plain_cost)
     return out
 
 
+def moved(model: ClusterModel, sums: dict[int, Sums]) -> ClusterModel:
+    """The model with each used centre at the mean of its points."""
+    centres = ((c, tuple(s / sums[c].n for s in sums[c].coords) if c in sums else center) for c, center in model.centres)
+    return ClusterModel(tuple(centres), model.model_id)
+
+
 def lloyd_step(points: DataFrame, models: Sequence[ClusterModel],
-               coords: Sequence[str] = POINT) -> list[ClusterModel]:
+               coords: Sequence[str] = POINT, seen: Spans | None = None) -> list[ClusterModel]:
     """One Lloyd update of every model in ``models``, computed in one pass."""
-    updated = []
-    for model, sums in zip(models, cluster_sums(points, models, coords)):
-        centres = [(c, tuple(s / sums[c].n for s in sums[c].coords) if c in sums else center) for c, center in model.centres]
-        updated.append(ClusterModel(tuple(centres), model.model_id))
-    return updated
+    return [moved(model, sums) for model, sums in zip(models, cluster_sums(points, models, coords, seen))]
 
 
 def final_costs(points: DataFrame, models: Sequence[ClusterModel],

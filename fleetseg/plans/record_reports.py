@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetseg import layout as L
 from fleetseg.functions.numbers import is_finite
 from fleetseg.operators.records import kept_records
+from fleetseg.operators.skyline import unbeaten_rows
 from fleetseg.plans import inputs
 from fleetseg.plans.sql_text import SCORED_RECORDS_CTE
 from fleetseg.session import new_work_folder
@@ -137,3 +138,21 @@ yearly AS (
   GROUP BY manufacturer, year)
 SELECT *, lag(year) OVER w AS previous_year, avg_score / nullif(lag(avg_score) OVER w, 0) - 1 AS change
 FROM yearly WINDOW w AS (PARTITION BY manufacturer ORDER BY year)"""
+
+
+def unbeaten_vehicles_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model year's cars that no other car beats on standard, capacity, noise, CO2 and cost together."""
+    columns = ("record_id", "year", "manufacturer", "model", "standard", "engine_capacity", "noise_level", "co2", "fuel_cost")
+    scored = inputs.scored_records(spark, folder, columns=(*columns, "is_fallback"))
+    once = scored.where("NOT is_fallback AND year IS NOT NULL").select(*columns).dropDuplicates(["record_id"])
+    return unbeaten_rows(once, "year", ["standard", "engine_capacity"], ["noise_level", "co2", "fuel_cost"])
+
+
+UNBEATEN_VEHICLES_BY_YEAR_SQL = f"""WITH {SCORED_RECORDS_CTE},
+once AS (SELECT * FROM scored WHERE NOT is_fallback AND year IS NOT NULL QUALIFY row_number() OVER (PARTITION BY record_id) = 1)
+SELECT record_id, year, manufacturer, model, standard, engine_capacity, noise_level, co2, fuel_cost FROM once a
+WHERE NOT EXISTS (
+  SELECT 1 FROM once b WHERE b.year = a.year AND b.standard >= a.standard AND b.engine_capacity >= a.engine_capacity
+    AND b.noise_level <= a.noise_level AND b.co2 <= a.co2 AND b.fuel_cost <= a.fuel_cost
+    AND (b.standard > a.standard OR b.engine_capacity > a.engine_capacity OR b.noise_level < a.noise_level
+      OR b.co2 < a.co2 OR b.fuel_cost < a.fuel_cost))"""

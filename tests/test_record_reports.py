@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetseg.operators.separation import silhouettes
+from fleetseg.operators.skyline import unbeaten, unbeaten_rows
 from fleetseg.plans.record_reports import calendar_day, consolidate_records, correlations, first_number, standard_number
 from fleetseg.session import new_work_folder
 from fleetseg.sources.models import ClusterModel
@@ -74,3 +75,20 @@ def test_unreadable_texts_are_counted_once_per_record(spark):
     table, unread = consolidate_records(spark.createDataFrame(rows, schema), new_work_folder(spark, "test-consolidated"))
     assert unread == {"standard": 1, "gears": 1, "changed_on": 1}
     assert {r.record_id: r.engine_litres for r in table.collect()} == {1: 1.5, 2: -1.5}
+
+
+def test_unbeaten_rows_match_all_pairs(spark):
+    rng = np.random.default_rng(7)
+    points = [(k, int(rng.integers(3)), *(int(x) for x in rng.integers(0, 12, 3))) for k in range(3000)]
+    df = spark.createDataFrame(points, "id long, year int, a int, b int, c int").repartition(7)
+    want = {p[0] for p in points if not any(
+        q[1] == p[1] and q[2] >= p[2] and q[3] <= p[3] and q[4] <= p[4] and q[2:] != p[2:] for q in points)}
+    assert {r.id for r in unbeaten_rows(df, "year", ["a"], ["b", "c"]).collect()} == want
+    assert unbeaten_rows(df.limit(0), "year", ["a"], ["b", "c"]).count() == 0
+
+
+def test_skyline_of_many_rows_keeps_blocks_apart():
+    values = np.random.default_rng(8).normal(size=(9000, 2))
+    values = np.r_[values, np.c_[np.arange(5000.0), -np.arange(5000.0)] * 1e3 + 1e7]
+    kept = unbeaten(values)
+    assert sorted(kept) == list(range(9000, 14000))
