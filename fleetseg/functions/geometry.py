@@ -2,10 +2,8 @@
 
 A fitted model has few centres (k), so they travel inside the plan as
 literals: every task computes the k squared distances of its rows without a
-join or shuffle.  ``least`` picks the smallest distance and a ``CASE`` over
-the centres in ascending cluster order names the first centre at that
-distance, so equal distances go to the lowest cluster index.  Both are
-primitive, code-generated expressions with no per-row allocation.
+join or shuffle.  ``least`` over pairs of distance and cluster index picks the
+nearest centre; equal distances go to the lowest index.
 """
 
 from __future__ import annotations

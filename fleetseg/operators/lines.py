@@ -140,7 +140,8 @@ def typed_lines(lines: DataFrame, specs: list[FieldSpec], line_col: str = "line"
 
     Adds the descriptor's columns and ``bad_fields``; other input columns stay.
     """
-    split = split_lines(lines, line_col).where(F.col("n_fields") == len(specs))
+    # Without the fence, the filter would split each line once more.
+    split = fence(split_lines(lines, line_col)).where(F.col("n_fields") == len(specs))
     columns, bad = typed_columns(specs, F.col("fields"))
     keep = [c for c in lines.columns if c not in {s.name for s in specs}]
     return split.select(*keep, *columns, bad)
@@ -163,7 +164,7 @@ def repair_ragged(lines: DataFrame, line_col: str = "line", width: int = L.WIDTH
     kept_tokens = F.concat(F.slice(raw_tokens, 1, drop_position),
                            F.slice(raw_tokens, drop_position + 2, width + 1))
     # Tokens keep their leading comma; drop the one added before the first field.
-    rebuilt = F.substring(F.array_join(kept_tokens, ""), 2, 1 << 30)
+    rebuilt = F.substr(F.array_join(kept_tokens, ""), F.lit(2))
     return (lines
             .withColumn("repaired", F.coalesce(fix, F.lit(False)))
             .withColumn(line_col, F.when(F.col("repaired"), rebuilt).otherwise(F.col(line_col))))

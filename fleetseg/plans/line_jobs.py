@@ -127,7 +127,7 @@ PARSE_VEHICLE_LINES_SQL = f"WITH {ASSESSED_LINES_CTE} SELECT line_id, n_fields,
 def typed_scan_vehicle_lines(spark: SparkSession, folder: str) -> DataFrame:
     """27-field lines typed by the descriptor, with the names of values that fail their type."""
     specs = field_specs(inputs.descriptor(spark, folder))
-    typed = typed_lines(inputs.lines(spark, folder), specs)
+    typed = typed_lines(inputs.lines(spark, folder).select("line_id", "line"), specs)
     return typed.select("line_id", *[s.name for s in specs], "bad_fields")
 
 

@@ -31,10 +31,10 @@ from fleetseg.sources.models import ClusterModel
 LINE_SCHEMA = "line_id BIGINT, source_file STRING, line_no INT, ingested_at TIMESTAMP, line STRING"
 
 
-def line_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw lines arriving as Parquet files below ``source``."""
-    return (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source))
+def line_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Raw lines arriving as Parquet files below ``source``; a batch takes all new files unless limited."""
+    reader = spark.readStream.schema(LINE_SCHEMA)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(source)
 
 
 def _overwrite_to(path: str) -> Callable[[DataFrame, int], None]:
