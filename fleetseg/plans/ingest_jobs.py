@@ -99,6 +99,10 @@ class VehicleTable:
         columns = [c for c in self.table.schema.names if c not in ("line", "priority", "replaced_typed")]
         new = judged.select(*columns, line, F.lit(priority).alias("priority"), F.lit(False).alias("replaced_typed"))
 
+        if not self.table.folders().keys() & set(touched):
+            self.table.exchange(new.select(part, *self.table.schema.names).repartition("part"), touched, batches)
+            return
+
         def side(rows: DataFrame, is_new: bool) -> DataFrame:
             return rows.select(part, *KEY, F.struct(*self.table.schema.names).alias("row"), F.lit(is_new).alias("is_new"))
 
