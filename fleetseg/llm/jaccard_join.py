@@ -8,9 +8,11 @@ share prefix n-grams, directly or through others, form a block; a prefix tree
 over the whole sets of a block finds the links.  Equal sets are joined once and
 all their documents follow.
 
-n-grams cross the network packed: a task sends one sorted array for each range
-of hashes.  Where holders of an n-gram are compared, a task sends it once, so an
-n-gram that a third of all documents hold costs its range one entry a task.
+n-grams cross the network packed: documents are gathered in loads of bounded
+size, and a load sends one sorted array to each range of hashes.  A load sends an
+n-gram once however many of its documents hold it, so an n-gram that a third of
+all documents hold costs its range one entry a load.  Ranges answer each load with
+the exact number of holders of its n-grams.
 """
 
 from __future__ import annotations
@@ -31,12 +33,14 @@ from fleetseg.llm.prefix_tree import similar_links
 from fleetseg.llm.stored import stored
 from fleetseg.llm.text_arrays import mixed, shingle_hashes, slices, word_hashes
 
-#: n-grams that one task gathers before it sends them, and that a hash range or a group of blocks holds.
+#: n-grams of a load, of a hash range and of a group of blocks.
 HELD_GRAMS, RANGE_GRAMS, GROUP_GRAMS = 500_000, 500_000, 150_000
-#: An n-gram in this many documents is common; the threshold rises with the corpus so that at most MOST_COMMON are.
-COMMON_FROM, MOST_COMMON = 3, 4_000_000
+#: A set that more than one in so many documents have is sent to every task; there are fewer than this many.
+HOT_SETS = 1000
 #: The first look for n-grams of a document's own takes those in one of so many parts of the hash values.
 SAMPLED = 3
+#: Stands for the holder of an n-gram that several documents hold.
+NOBODY = np.uint16(2**16 - 1)
 
 
 def gram_sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -70,24 +74,33 @@ def jaccard_groups(docs: DataFrame, percent: int = 80, size: int = 5, group_gram
 
     sets = stored(texts.mapInArrow(described, "doc_id long, n_shingles long, same binary"), "gram-sets")
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    firsts = sets.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"))
-    held = sharing_documents(texts, size, percent, total, SAMPLED).join(firsts, F.col("id") == F.col("first_id"), "left_semi")
-    texts = stored(texts.join(held, F.col("doc_id") == F.col("id"), "left_semi"), "sharing-texts")
-    total = stored(firsts, "first-sets").agg(F.sum("n")).first()[0] or 0
-    held = stored(sharing_documents(texts, size, percent, total, 1), "sharing")
-    texts = texts.join(held, F.col("doc_id") == F.col("id"), "left_semi")
-    total = held.join(firsts, F.col("id") == F.col("first_id")).agg(F.sum("n")).first()[0] or 0
-    ranges = max(1, -(-total // RANGE_GRAMS))
-    common = common_grams(texts, size, ranges, max(COMMON_FROM, total // MOST_COMMON))
-    blocks = connected_components(prefix_links(texts, size, percent, ranges, common))
-    members = blocks.join(firsts, blocks["id"] == firsts["first_id"]).select("component", "id", "n")
+    firsts = stored(sets.where("same is not null").groupBy("same").agg(
+        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.count("doc_id").alias("copies")), "first-sets")
+    held = stored(sharing_documents(texts, size, percent, total).join(firsts, F.col("id") == F.col("first_id")).select("id", "n"), "sharing")
+    texts = stored(texts.join(held, texts["doc_id"] == held["id"], "left_semi"), "sharing-texts")
+    blocks = connected_components(prefix_links(texts, size, percent, held.agg(F.sum("n")).first()[0] or 0))
+    members = blocks.join(held, "id").select("component", "id", "n")
     sizes = members.groupBy("component").agg(F.sum("n").alias("grams"), F.count("id").alias("documents")).where("documents > 1")
     members = stored(members.join(sizes, "component").select(
         "id", F.col("component").alias("block"), F.ceil(F.col("grams") / group_grams).alias("chunks"), "n"), "blocks")
-    links = block_links(texts, members, size, percent, group_grams)
-    groups = connected_components(links)
-    return sets.join(firsts, "same", "left").join(groups, F.col("first_id") == groups["id"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"))
+    groups = connected_components(block_links(texts, members, size, percent, group_grams))
+    return with_groups(sets, stored(firsts.join(groups, firsts["first_id"] == groups["id"], "left").select(
+        "same", "copies", F.coalesce("component", "first_id").alias("component_id")), "set-groups"))
+
+
+def with_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` from documents and ``groups(same, copies, component_id)``, one row for each different set.
+
+    Sets with very many copies are looked up in every task and documents without n-grams need
+    no look-up, so neither meet in one task.
+    """
+    documents = groups.agg(F.sum("copies")).first()[0] or 0
+    often = F.col("copies") * HOT_SETS > documents
+    hot = F.broadcast(groups.where(often).select("same", "component_id"))
+    named = sets.join(hot, "same", "left").where("same is null or component_id is not null")
+    others = sets.where("same is not null").join(hot, "same", "left_anti").join(groups.where(~often), "same")
+    columns = "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    return named.select(*columns).union(others.select(*columns))
 
 
 def keep_one_of_each_group(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
@@ -101,13 +114,14 @@ def keep_one_of_each_group(docs: DataFrame, percent: int = 80, size: int = 5) ->
         docs.where("doc_id is null"))
 
 
-def sharing_documents(texts: DataFrame, size: int, percent: int, total: int, sampled: int) -> DataFrame:
+def sharing_documents(texts: DataFrame, size: int, percent: int, total: int, sampled: int = SAMPLED) -> DataFrame:
     """``id`` of the documents that may be similar to another one of ``texts``.
 
     ``percent`` of a document's n-grams must occur in the other, so a document
     with more n-grams of its own than the rest allows is left out.  Only
     n-grams in the first of ``sampled`` equal parts of the hash values are
-    looked up; that can keep too many documents, never too few.
+    looked up; that can keep too many documents, never too few.  An n-gram that
+    several documents of a load hold is sent once, in the name of none of them.
     """
     ranges = max(1, -(-total // sampled // RANGE_GRAMS))
     end = np.uint64(2**64 // sampled - 1)
@@ -119,9 +133,9 @@ def sharing_documents(texts: DataFrame, size: int, percent: int, total: int, sam
         def looked_up() -> Iterator[pa.RecordBatch]:
             grams = np.concatenate(held)
             rows = np.repeat(np.arange(len(held), dtype=np.uint16), [len(h) for h in held])
-            order = np.argsort(grams, kind="stable")
             if len(grams):
-                yield packed(grams[order], ranges, {"grams": grams[order], "held": rows[order]}, turn=turn, spread=sampled)
+                grams, first, counts = np.unique(grams, return_index=True, return_counts=True)
+                yield packed(grams, ranges, {"grams": grams, "held": np.where(counts == 1, rows[first], NOBODY)}, turn=turn, spread=sampled)
             listed = np.array([ids, free], np.int64).tobytes()
             yield pa.record_batch({"part": [turn % ranges], "grams": pa.array([None], pa.binary()), "held": [listed], "turn": [turn]})
 
@@ -133,7 +147,7 @@ def sharing_documents(texts: DataFrame, size: int, percent: int, total: int, sam
                     ids.append(names[row])
                     free.append(len(grams) - -(-percent * len(grams) // 100))
                     n += len(held[-1])
-                if n >= HELD_GRAMS or len(held) == 2**16:
+                if n >= HELD_GRAMS or len(held) == NOBODY:
                     yield from looked_up()
                     held, ids, free, n, turn = [], [], [], 0, turn + 1
         if held:
@@ -155,7 +169,7 @@ def sharing_documents(texts: DataFrame, size: int, percent: int, total: int, sam
 
     def may_link(sender: pd.DataFrame) -> pd.DataFrame:
         ids, free = np.frombuffer(sender["listed"].dropna().iloc[0], np.int64).reshape(2, -1)
-        own = np.bincount(unpacked(sender["once"].dropna(), np.uint16), minlength=len(ids))
+        own = np.bincount(unpacked(sender["once"].dropna(), np.uint16), minlength=len(ids))[: len(ids)]
         return pd.DataFrame({"id": ids[own <= free]})
 
     looked_up = texts.mapInArrow(sent, "part long, grams binary, held binary, turn long").groupBy("part").applyInPandas(
@@ -163,92 +177,88 @@ def sharing_documents(texts: DataFrame, size: int, percent: int, total: int, sam
     return looked_up.groupBy("turn").applyInPandas(may_link, "id long").distinct()
 
 
-def common_grams(texts: DataFrame, size: int, ranges: int, common_from: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted upper hash halves of the n-grams that ``common_from`` documents or more hold, and how many do.
+def first_holders(grams: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The different n-grams, the smallest id that holds each, and links from all other holders to it."""
+    order = np.lexsort((ids, grams))
+    grams, ids = grams[order], ids[order]
+    new = np.r_[True, grams[1:] != grams[:-1]][: len(grams)]
+    first = ids[new][np.cumsum(new) - 1]
+    pairs = np.unique(np.stack([ids, first], 1)[ids != first], axis=0)
+    return grams[new], ids[new], pairs[:, 0], pairs[:, 1]
 
-    Counts cover all documents.  At most the number of all n-grams divided by
-    ``common_from`` can be common, which bounds what reaches the driver.
-    """
 
-    def counted(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        grams, counts = np.unique(np.concatenate(held), return_counts=True)
-        yield packed(grams.astype(np.uint64) << np.uint64(32), ranges, {"grams": grams, "counts": counts.astype(np.uint32)})
-
-    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n = [], 0
-        for batch in batches:
-            for _, grams in gram_sets(batch, size):
-                held.append((grams >> np.uint64(32)).astype(np.uint32))
-                n += len(grams)
-                if n >= HELD_GRAMS:
-                    yield from counted(held)
-                    held, n = [], 0
-        if n:
-            yield from counted(held)
-
-    def often(part: pd.DataFrame) -> pd.DataFrame:
-        grams, counts = unpacked(part["grams"], np.uint32), unpacked(part["counts"], np.uint32)
-        order = np.argsort(grams, kind="stable")
-        grams = grams[order]
-        begin = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
-        found = pd.DataFrame({"gram": grams[begin].astype(np.int64), "n": np.add.reduceat(counts[order], begin).astype(np.int64)})
-        return found[found["n"] >= common_from]
-
-    found = texts.mapInArrow(sent, "part long, grams binary, counts binary").groupBy("part").applyInPandas(often, "gram long, n long").toPandas().sort_values("gram")
-    return found["gram"].to_numpy(np.int64).astype(np.uint32), found["n"].to_numpy(np.int64)
-
-
-def prefix_links(texts: DataFrame, size: int, percent: int, ranges: int, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+def prefix_links(texts: DataFrame, size: int, percent: int, total: int) -> DataFrame:
     """``src, dst``: links that connect all documents with a common prefix n-gram.
 
-    A document links with the smallest ``doc_id`` that holds the n-gram, first
-    within a task and then over all tasks, so a hot n-gram costs a link for each
-    holder and no pairs.
+    Loads of documents ask the hash ranges how many documents hold each of their
+    n-grams.  With the answers, documents with too many n-grams of their own are
+    left out, and the others put theirs in order, rare ones first.  A document
+    links with the smallest ``doc_id`` that holds a prefix n-gram, first within a
+    load and then over all, so a hot n-gram costs a link for each holder and no
+    pairs.  ``texts`` must be a stored table, so that a repeated task forms the
+    same loads; ``total`` is about the number of its n-grams.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(common)
-
-    def first_holders(grams: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        order = np.lexsort((ids, grams))
-        grams, ids = grams[order], ids[order]
-        new = np.r_[True, grams[1:] != grams[:-1]]
-        first = ids[np.flatnonzero(new)][np.cumsum(new) - 1]
-        pairs = np.unique(np.stack([ids, first], 1)[ids != first], axis=0)
-        return grams[new], ids[new], pairs[:, 0], pairs[:, 1]
-
-    def linked(held: list[np.ndarray], ids: list[int], turn: int) -> Iterator[pa.RecordBatch]:
-        grams, firsts, src, dst = first_holders(np.concatenate(held), np.repeat(np.array(ids, np.int64), [len(h) for h in held]))
-        yield packed(grams, ranges, {"grams": grams, "ids": firsts}, linked=False)
-        if len(src):
-            yield pa.record_batch({"part": [turn % ranges], "grams": [src.tobytes()], "ids": [dst.tobytes()], "linked": [True]})
+    ranges = max(1, -(-total // RANGE_GRAMS))
+
+    def asked(held: list[np.ndarray], ids: list[int], turn: int) -> Iterator[pa.RecordBatch]:
+        grams, which, counts = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
+        yield packed(grams, ranges, {"grams": grams, "counts": counts.astype(np.uint32)}, turn=turn, listed=b"")
+        listed = np.array([ids, [len(h) for h in held]], np.int64).tobytes()
+        yield pa.record_batch({"part": [turn % ranges], "grams": pa.array([None], pa.binary()), "counts": [which.astype(np.uint32).tobytes()], "turn": [turn], "listed": [listed]})
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, holders = shared.value
-        held, ids, n, turn = [], [], 0, 0
+        turn = TaskContext.get().partitionId() << 32
+        held, ids, n = [], [], 0
         for batch in batches:
             names = batch.column("doc_id").to_numpy()
             for row, grams in gram_sets(batch, size):
                 if not len(grams):
                     continue
-                if len(common):
-                    upper = (grams >> np.uint64(32)).astype(np.uint32)
-                    at = np.minimum(np.searchsorted(common, upper), len(common) - 1)
-                    grams = grams[np.argsort(np.where(common[at] == upper, holders[at], 0), kind="stable")]
-                # Prefixes hold small hashes; scrambled again they spread over all ranges.
-                held.append(mixed(~grams[: len(grams) - -(-percent * len(grams) // 100) + 1]))
+                held.append(grams)
                 ids.append(names[row])
-                n += len(held[-1])
+                n += len(grams)
                 if n >= HELD_GRAMS:
-                    yield from linked(held, ids, turn := int(names[row]))
-                    held, ids, n = [], [], 0
+                    yield from asked(held, ids, turn)
+                    held, ids, n, turn = [], [], 0, turn + 1
         if n:
-            yield from linked(held, ids, turn)
+            yield from asked(held, ids, turn)
+
+    def answered(part: pd.DataFrame) -> pd.DataFrame:
+        """The rows of all loads, with the holders of each n-gram counted over all of them."""
+        lists, part = part[part["grams"].isna()], part[part["grams"].notna()]
+        if len(part):
+            _, which = np.unique(unpacked(part["grams"], np.uint64), return_inverse=True)
+            holders = np.bincount(which, unpacked(part["counts"], np.uint32))[which]
+            cuts = np.cumsum([len(g) // 8 for g in part["grams"]])[:-1]
+            part = part.assign(counts=[h.tobytes() for h in np.split(np.minimum(holders, 2**32 - 1).astype(np.uint32), cuts)])
+        return pd.concat([part, lists])
+
+    def linked(load: pd.DataFrame) -> pd.DataFrame:
+        lists, load = load[load["grams"].isna()].iloc[0], load[load["grams"].notna()].sort_values("part")
+        grams, holders = unpacked(load["grams"], np.uint64), unpacked(load["counts"], np.uint32)
+        ids, sizes = np.frombuffer(lists["listed"], np.int64).reshape(2, -1)
+        which = np.frombuffer(lists["counts"], np.uint32)
+        owner = np.repeat(np.arange(len(ids)), sizes)
+        free = sizes - -(-percent * sizes // 100)
+        order = np.lexsort((which, holders[which], owner))
+        place = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        # A document with more n-grams of its own than it may keep has none left in its prefix.
+        first = order[(place <= free[owner]) & (holders[which[order]] > 1)]
+        # Prefixes hold small hashes; scrambled again they spread over all ranges.
+        found, firsts, src, dst = first_holders(mixed(~grams[which[first]]), ids[owner[first]])
+        rows = packed(found, ranges, {"grams": found, "ids": firsts}, linked=False).to_pandas()
+        links = pd.DataFrame({"part": [lists["turn"] % ranges], "grams": [src.tobytes()], "ids": [dst.tobytes()], "linked": [True]})
+        return pd.concat([rows, links]) if len(rows) else links
 
     def joined(part: pd.DataFrame) -> pd.DataFrame:
-        done, open_ = part[part["linked"]], part[~part["linked"]]
-        _, _, src, dst = first_holders(unpacked(open_["grams"], np.uint64), unpacked(open_["ids"], np.int64)) if len(open_) else [np.zeros(0, np.int64)] * 4
+        done, rest = part[part["linked"]], part[~part["linked"]]
+        _, _, src, dst = first_holders(unpacked(rest["grams"], np.uint64), unpacked(rest["ids"], np.int64))
         return pd.DataFrame({"src": np.r_[src, unpacked(done["grams"], np.int64)], "dst": np.r_[dst, unpacked(done["ids"], np.int64)]})
 
-    return texts.mapInArrow(sent, "part long, grams binary, ids binary, linked boolean").groupBy("part").applyInPandas(joined, "src long, dst long")
+    loads = texts.mapInArrow(sent, "part long, grams binary, counts binary, turn long, listed binary").groupBy("part").applyInPandas(
+        answered, "part long, grams binary, counts binary, turn long, listed binary")
+    return loads.groupBy("turn").applyInPandas(linked, "part long, grams binary, ids binary, linked boolean").groupBy("part").applyInPandas(
+        joined, "src long, dst long")
 
 
 def block_links(texts: DataFrame, members: DataFrame, size: int, percent: int, group_grams: int) -> DataFrame:

@@ -58,6 +58,17 @@ def test_near_duplicate_groups(spark, texts, group_grams):
     assert got == {k: (len(s), group[k]) for k, s in enumerate(sets)}
 
 
+def test_groups_with_a_passage_and_a_copy_in_a_third_of_all_texts(spark, monkeypatch):
+    monkeypatch.setattr("fleetseg.llm.jaccard_join.HOT_SETS", 10)
+    passage = "all of these pages quote this very line"
+    own = [" ".join(f"t{k}x{w}" for w in range(30)) for k in range(60)]
+    near = [" ".join([*own[k].split()[:-1], "changed"]) for k in range(5)]
+    docs = [f"{t} {passage}" if k % 3 == 0 else t for k, t in enumerate(own)] + ["the same text on very many pages"] * 30 + near + ["", None]
+    sets = [grams(t) for t in docs]
+    first = [min([b for b in range(len(docs)) if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])], default=a) for a in range(len(docs))]
+    assert {r.doc_id: r.component_id for r in jaccard_groups(frame(spark, docs)).collect()} == dict(enumerate(first))
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(map(str, range(50)))
     docs = frame(spark, [text, text, "another", None])
