@@ -35,8 +35,8 @@ from fleetseg.llm.text_arrays import mixed, shingle_hashes, slices, word_hashes
 
 #: n-grams of a load, of a hash range and of a group of blocks.
 HELD_GRAMS, RANGE_GRAMS, GROUP_GRAMS = 500_000, 500_000, 150_000
-#: A set that more than one in so many documents have is sent to every task; there are fewer than this many.
-HOT_SETS = 1000
+#: A key that more than one in so many rows have is looked up in every task; there are fewer than this many.
+HOT_KEYS = 1000
 #: The first look for n-grams of a document's own takes those in one of so many parts of the hash values.
 SAMPLED = 3
 #: Stands for the holder of an n-gram that several documents hold.
@@ -79,28 +79,26 @@ def jaccard_groups(docs: DataFrame, percent: int = 80, size: int = 5, group_gram
     held = stored(sharing_documents(texts, size, percent, total).join(firsts, F.col("id") == F.col("first_id")).select("id", "n"), "sharing")
     texts = stored(texts.join(held, texts["doc_id"] == held["id"], "left_semi"), "sharing-texts")
     blocks = connected_components(prefix_links(texts, size, percent, held.agg(F.sum("n")).first()[0] or 0))
-    members = blocks.join(held, "id").select("component", "id", "n")
-    sizes = members.groupBy("component").agg(F.sum("n").alias("grams"), F.count("id").alias("documents")).where("documents > 1")
-    members = stored(members.join(sizes, "component").select(
+    members = stored(blocks.join(held, "id").select("component", "id", "n"), "block-members")
+    sizes = stored(members.groupBy("component").agg(F.sum("n").alias("grams"), F.count("id").alias("documents")), "block-sizes")
+    members = stored(joined_to_groups(members, sizes, "component", "documents").where("documents > 1").select(
         "id", F.col("component").alias("block"), F.ceil(F.col("grams") / group_grams).alias("chunks"), "n"), "blocks")
     groups = connected_components(block_links(texts, members, size, percent, group_grams))
-    return with_groups(sets, stored(firsts.join(groups, firsts["first_id"] == groups["id"], "left").select(
-        "same", "copies", F.coalesce("component", "first_id").alias("component_id")), "set-groups"))
+    named = stored(firsts.join(groups, firsts["first_id"] == groups["id"], "left").select(
+        "same", "copies", F.coalesce("component", "first_id").alias("component_id")), "set-groups")
+    return joined_to_groups(sets, named, "same", "copies").select("doc_id", "n_shingles", "component_id").union(
+        sets.where("same is null").select("doc_id", "n_shingles", "doc_id"))
 
 
-def with_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` from documents and ``groups(same, copies, component_id)``, one row for each different set.
+def joined_to_groups(rows: DataFrame, groups: DataFrame, key: str, count: str) -> DataFrame:
+    """``rows`` with the columns of ``groups``, which has one row for each ``key`` and in ``count`` the number of its rows.
 
-    Sets with very many copies are looked up in every task and documents without n-grams need
-    no look-up, so neither meet in one task.
+    Keys with very many rows are sent to every task, so their rows do not meet in one.
     """
-    documents = groups.agg(F.sum("copies")).first()[0] or 0
-    often = F.col("copies") * HOT_SETS > documents
-    hot = F.broadcast(groups.where(often).select("same", "component_id"))
-    named = sets.join(hot, "same", "left").where("same is null or component_id is not null")
-    others = sets.where("same is not null").join(hot, "same", "left_anti").join(groups.where(~often), "same")
-    columns = "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    return named.select(*columns).union(others.select(*columns))
+    often = F.col(count) * HOT_KEYS > (groups.agg(F.sum(count)).first()[0] or 0)
+    hot = groups.where(often)
+    return rows.join(F.broadcast(hot), key).union(
+        rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(groups.where(~often), key))
 
 
 def keep_one_of_each_group(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:

@@ -59,7 +59,7 @@ def test_near_duplicate_groups(spark, texts, group_grams):
 
 
 def test_groups_with_a_passage_and_a_copy_in_a_third_of_all_texts(spark, monkeypatch):
-    monkeypatch.setattr("fleetseg.llm.jaccard_join.HOT_SETS", 10)
+    monkeypatch.setattr("fleetseg.llm.jaccard_join.HOT_KEYS", 10)
     passage = "all of these pages quote this very line"
     own = [" ".join(f"t{k}x{w}" for w in range(30)) for k in range(60)]
     near = [" ".join([*own[k].split()[:-1], "changed"]) for k in range(5)]
