@@ -52,6 +52,11 @@ def _f(name: str) -> Column:
     return field(F.col("fields"), L.position(name))
 
 
+def _text(name: str) -> Column:
+    """The field as written; an empty one is no number, so parsing needs no NULL for it."""
+    return F.get(F.col("fields"), L.position(name))
+
+
 ASSESSED_COLUMNS = ("n_fields", "outcome", "reject_reason", "manufacturer", "parsed_standard",
                     "capacity", "fuel_cost", "standard", "score", "is_fallback")
 
@@ -75,11 +80,11 @@ def assess_lines(lines: DataFrame, line_col: str = "line",
     factor_cols = [f"_f{i}" for i in range(len(factors))]
     split = split_lines(lines, line_col)
     parsed = split.withColumns({
-        "_c6": parse_number(_f(L.COST_6000)),
-        "_c12": parse_number(_f(L.COST_12000)),
-        "_cap": parse_number(_f("engine_capacity")),
-        "_std": parse_integer(_f("euro_standard")),
-        **{c: parse_number(_f(name)) for c, name in zip(factor_cols, factors)},
+        "_c6": parse_number(_text(L.COST_6000)),
+        "_c12": parse_number(_text(L.COST_12000)),
+        "_cap": parse_number(_text("engine_capacity")),
+        "_std": parse_integer(_text("euro_standard")),
+        **{c: parse_number(_text(name)) for c, name in zip(factor_cols, factors)},
     })
     width_ok = F.col("n_fields") == L.WIDTH
     c6_text, c12_text = _f(L.COST_6000), _f(L.COST_12000)

@@ -31,9 +31,12 @@ def read_text_lines(spark: SparkSession, folder: str, with_id: bool = False) ->
                    F.monotonically_increasing_id().alias("_seq")))
     splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    numbered = raw.join(offsets, ["_path", "_block"])
     name = F.url_decode(F.regexp_replace(F.regexp_extract("_path", r"([^/]*)$", 1), r"\+", "%2B"))
-    line_no = (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("int")
-    line_id = F.concat(F.lower(F.hex(F.xxhash64("_path"))), F.lit("-"), line_no.cast("string")).alias("line_id")
-    return numbered.select(*([line_id] if with_id else []), name.alias("source_file"), line_no.alias("line_no"), "line")
+    file_id = F.concat(F.lower(F.hex(F.xxhash64("_path"))), F.lit("-"))
+    offsets = splits.select("_path", "_block", name.alias("source_file"), file_id.alias("_file"),
+                            (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    # Building the hash table from the few splits leaves the lines unsorted.
+    numbered = raw.join(offsets.hint("shuffle_hash"), ["_path", "_block"])
+    line_no = (F.col("_seq") + F.col("_offset")).cast("int")
+    line_id = F.concat("_file", line_no.cast("string")).alias("line_id")
+    return numbered.select(*([line_id] if with_id else []), "source_file", line_no.alias("line_no"), "line")

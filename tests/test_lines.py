@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetseg.functions.csv_text import csv_fields
 from fleetseg.functions.numbers import parse_integer, parse_number, parse_year
 from fleetseg.operators.lines import assess_lines, repair_ragged
+from fleetseg.plans.line_jobs import STORED_COLUMNS
 from fleetseg.sources.tables import read_table
 from tests.conftest import data_folder
 
@@ -122,7 +123,7 @@ def test_split_matches_python_csv_on_all_lines(spark, scale):
 
 
 NUMBER = re.compile(r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$")
-TEXTS = ["1", " 2 ", "+3", "-4", "4.0", ".5", "5.", "1e3", "1E-2", "nan", "NaN", "-inf", "Infinity",
+TEXTS = ["1", " 2 ", "+3", "-4", "4.0", ".5", "5.", "1e3", "1E-2", "nan", "NaN", "+nan", " -NaN ", "-inf", "iNf", "Infinity",
          "n/a", "1d", "0x1p3", "1,5", "", "IV", "1.6L", "\t1", "++1", "1e", "e1", " ", "inf inity"]
 
 
@@ -205,3 +206,11 @@ def test_numbers_with_a_line_end_are_not_numbers(spark):
     texts = spark.createDataFrame([("4\r",), ("4\n",), (" 4 ",)], "t string")
     got = texts.select(parse_integer(F.col("t")), parse_number(F.col("t")), parse_year(F.concat(F.lit("200"), F.ltrim("t")))).collect()
     assert [tuple(r) for r in got] == [(None, None, None), (None, None, None), (4, 4.0, 2004)]
+
+
+def test_assessment_is_compiled_by_the_jvm(spark, capsys):
+    """The JVM only interprets methods of more than 8000 bytes of code, which is many times slower."""
+    lines = spark.range(1).selectExpr("id AS line_id", "'a.csv' AS source_file", "1 AS line_no", "string(id) AS line")
+    assess_lines(lines, columns=STORED_COLUMNS).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
