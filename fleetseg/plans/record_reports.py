@@ -144,8 +144,9 @@ def unbeaten_vehicles_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Each model year's cars that no other car beats on standard, capacity, noise, CO2 and cost together."""
     columns = ("record_id", "year", "manufacturer", "model", "standard", "engine_capacity", "noise_level", "co2", "fuel_cost")
     scored = inputs.scored_records(spark, folder, columns=(*columns, "is_fallback"))
-    once = scored.where("NOT is_fallback AND year IS NOT NULL").select(*columns).dropDuplicates(["record_id"])
-    return unbeaten_rows(once, "year", ["standard", "engine_capacity"], ["noise_level", "co2", "fuel_cost"])
+    rows = scored.where("NOT is_fallback AND year IS NOT NULL").select(*columns)
+    # Copies of a record stay or go together, so only those that stay need to be brought together.
+    return unbeaten_rows(rows, "year", ["standard", "engine_capacity"], ["noise_level", "co2", "fuel_cost"]).dropDuplicates(["record_id"])
 
 
 UNBEATEN_VEHICLES_BY_YEAR_SQL = f"""WITH {SCORED_RECORDS_CTE},

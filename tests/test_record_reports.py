@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetseg.operators.separation import silhouettes
-from fleetseg.operators.skyline import unbeaten, unbeaten_rows
-from fleetseg.plans.record_reports import calendar_day, consolidate_records, correlations, first_number, standard_number
+from fleetseg.operators.skyline import unbeaten, unbeaten_in_batches, unbeaten_rows
+from fleetseg.plans.record_reports import calendar_day, consolidate_records, correlations, first_number, standard_number, unbeaten_vehicles_by_year
 from fleetseg.session import new_work_folder
 from fleetseg.sources.models import ClusterModel
 
@@ -87,6 +87,28 @@ def test_unbeaten_rows_match_all_pairs(spark):
     assert unbeaten_rows(df.limit(0), "year", ["a"], ["b", "c"]).count() == 0
 
 
+def test_beaten_rows_are_dropped_where_they_are_read(spark):
+    rows = spark.range(0, 3000, 1, 3).selectExpr("id", "cast(id % 2 as int) as year", "cast(id as int) as a", "3000 - id as b")
+    left = unbeaten_in_batches(rows, "year", ["a"], ["b"])
+    assert left.count() == 6 and "Exchange" not in left._jdf.queryExecution().executedPlan().toString()
+
+
+def test_unbeaten_rows_with_missing_and_equal_values(spark):
+    nan = float("nan")
+    rows = [(1, 2000, 5, 1.0), (2, 2000, 5, 1.0), (2, 2000, 5, 1.0), (3, 2000, 5, 2.0), (4, None, 9, 0.0), (5, 2000, None, 0.0), (6, 2000, 9, None),
+            (7, 2000, 1, nan), (8, 2001, 0, 0.0), (9, 2001, 0, -0.0), (10, 2002, None, None)]
+    df = spark.createDataFrame(rows, "id long, year int, a int, b double")
+    for parts in (1, 4):
+        assert sorted(r.id for r in unbeaten_rows(df.repartition(parts), "year", ["a"], ["b"]).collect()) == [1, 2, 2, 7, 8, 9]
+
+
+def test_unbeaten_vehicles_count_copies_once(spark, small, tmp_path):
+    records = spark.read.parquet(f"{small}/vehicle_records.parquet")
+    records.union(records).write.parquet(f"{tmp_path}/vehicle_records.parquet")
+    once, twice = (sorted(map(tuple, unbeaten_vehicles_by_year(spark, folder).collect())) for folder in (small, str(tmp_path)))
+    assert once and once == twice
+
+
 def test_skyline_of_many_rows_keeps_blocks_apart():
     values = np.random.default_rng(8).normal(size=(9000, 2))
     values = np.r_[values, np.c_[np.arange(5000.0), -np.arange(5000.0)] * 1e3 + 1e7]
