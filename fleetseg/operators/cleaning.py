@@ -39,7 +39,8 @@ def collapse_copies(df: DataFrame, key: str, columns: Sequence[str]) -> DataFram
     """One row per ``key`` with its values and ``copies``, the number of rows sharing it.
 
     Rows with equal keys are copies, so any row's values represent the key.
-    The aggregation is partial per task before the shuffle on ``key``.
+    The aggregation is partial per task before the shuffle on ``key``.  The values
+    travel as one struct: ``first`` sends a flag along with every value it keeps.
     """
-    values = [F.first(c).alias(c) for c in columns if c != key]
-    return df.groupBy(key).agg(*values, F.count(F.lit(1)).alias("copies"))
+    values = F.first(F.struct(*[c for c in columns if c != key])).alias("row")
+    return df.groupBy(key).agg(values, F.count(F.lit(1)).alias("copies")).select(key, "row.*", "copies")

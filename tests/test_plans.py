@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from fleetseg.operators.cleaning import collapse_copies
 from fleetseg.operators.lines import assess_lines, valid_points
 from fleetseg.plans import inputs, line_jobs, model_jobs, record_jobs
 from fleetseg.session import file_names, new_work_folder
@@ -68,6 +69,15 @@ def test_count_is_partial_then_final(spark):
     assert "partial_count" in plan
 
 
+def test_copies_collapse_with_one_kept_value_per_row(spark):
+    rows = [(1, "a", None, 2.5), (1, "a", None, 2.5), (2, None, None, None), (None, "b", 3, 1.0), (None, "b", 3, 1.0), (3, "", 0, float("inf"))]
+    once = collapse_copies(spark.createDataFrame(rows, "id long, name string, n int, x double").repartition(3), "id", ["id", "name", "n", "x"])
+    assert once._jdf.queryExecution().executedPlan().toString().count("partial_first") == 1
+    assert once.columns == ["id", "name", "n", "x", "copies"]
+    assert sorted(map(tuple, once.collect()), key=repr) == sorted(
+        [(1, "a", None, 2.5, 2), (2, None, None, None, 1), (None, "b", 3, 1.0, 2), (3, "", 0, float("inf"), 1)], key=repr)
+
+
 def test_a_ranking_leaves_only_its_quarantine(spark):
     lines = read_table(spark, data_folder("sf0.001"), "vehicle_lines")
     work = new_work_folder(spark, "test-ranking")
