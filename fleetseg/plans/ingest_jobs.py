@@ -89,30 +89,33 @@ class VehicleTable:
     def merge(self, lines: DataFrame, priority: int = 0, batches: Sequence[str] = ()) -> None:
         """Take in a batch of delivered lines; of deliveries at the same time the higher ``priority`` wins.
 
-        The parts that the batch touches are read, merged and written in one shuffle;
-        all others keep their files.  ``batches`` names what is taken in.
+        The parts that the batch touches are read, merged and written in one shuffle, with about
+        one task for each; all others keep their files.  ``batches`` names what is taken in.
         """
         part = F.pmod(F.xxhash64("source_file", F.floor(F.col("line_no") / LINES_TOGETHER)), F.lit(self.parts)).cast("int").alias("part")
         touched = [r.part for r in lines.select(part).distinct().collect()]
-        judged = type_deliveries(latest_deliveries(lines), self.specs)
+        tasks, held = max(1, len(touched)), self.table.folders().keys() & set(touched)
+        latest = latest_deliveries(lines)
+        # Lines are shorter as text than as typed rows, so without rows to merge them with they travel to their parts as text.
+        judged = type_deliveries(latest if held else latest.repartitionById(tasks, part), self.specs)
         line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
         columns = [c for c in self.table.schema.names if c not in ("line", "priority", "replaced_typed")]
         new = judged.select(*columns, line, F.lit(priority).alias("priority"), F.lit(False).alias("replaced_typed"))
 
-        if not self.table.folders().keys() & set(touched):
-            self.table.exchange(new.select(part, *self.table.schema.names).repartition("part"), touched, batches)
+        if not held:
+            self.table.exchange(new.select(part, *self.table.schema.names), touched, batches)
             return
 
         def side(rows: DataFrame, is_new: bool) -> DataFrame:
-            return rows.select(part, *KEY, F.struct(*self.table.schema.names).alias("row"), F.lit(is_new).alias("is_new"))
+            return rows.select(part, F.struct(*self.table.schema.names).alias("row"), F.lit(is_new).alias("is_new"))
 
-        both = side(self.table.read(touched), False).union(side(new, True)).repartition("part")
+        both = side(self.table.read(touched), False).union(side(new, True)).repartitionById(tasks, "part")
         old, fresh = (F.first(F.when(F.col("is_new") == flag, F.col("row")), ignorenulls=True).alias(name) for flag, name in ((False, "old"), (True, "fresh")))
         order = ("ingested_at", "priority", "line_id")
         later = F.struct(*[F.col(f"fresh.{c}") for c in order]) > F.struct(*[F.col(f"old.{c}") for c in order])
         was_typed = F.col("old").isNotNull() & F.col("old.reason").isNull()
         chosen = F.when(F.col("fresh").isNull() | (F.col("old").isNotNull() & ~later), F.col("old")).otherwise(F.col("fresh").withField("replaced_typed", was_typed))
-        self.table.exchange(both.groupBy("part", *KEY).agg(old, fresh).select("part", chosen.alias("row")).select("part", "row.*"), touched, batches)
+        self.table.exchange(both.groupBy("part", *[f"row.{c}" for c in KEY]).agg(old, fresh).select("part", chosen.alias("row")).select("part", "row.*"), touched, batches)
 
     def typed(self) -> DataFrame:
         """Every line whose latest delivery is sound, with its typed fields."""

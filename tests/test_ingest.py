@@ -115,6 +115,26 @@ def test_a_merge_rewrites_only_what_it_touches(spark, small):
     assert _rows(table) == merged and table.changes().where("change = 'updated'").count() == 1
 
 
+def test_new_parts_get_their_lines_as_text(spark, small, monkeypatch):
+    table, plans = vehicle_table(spark, small, "test-plan"), []
+    monkeypatch.setattr(table.table, "exchange", lambda rows, *_: plans.append(rows._jdf.queryExecution().executedPlan().toString()))
+    table.merge(_deliveries(spark))
+    assert plans[0].index("Generate inline") < plans[0].index("Exchange")
+
+
+def test_merges_with_missing_keys_and_texts(spark, small):
+    """Missing file names and line numbers are keys like any other, and a missing text is a line without values."""
+    t0, t1 = dt.datetime(2005, 1, 1), dt.datetime(2006, 1, 1)
+    schema = "line_id BIGINT, source_file STRING, line_no INT, ingested_at TIMESTAMP, line STRING"
+    first = [(1, None, 1, t0, EDGE["r01"]), (2, None, 1, t1, EDGE["r02"]), (3, "a.csv", None, t0, EDGE["r01"]), (4, "a.csv", 5, t0, None), (5, "", 7, t0, EDGE["r01"]), (6, "", 7, t0, EDGE["r02"]), (6, "", 7, t0, EDGE["r02"])]
+    table = vehicle_table(spark, small, "test-missing")
+    table.merge(spark.createDataFrame(first, schema))
+    assert sorted(r.line_id for r in table.typed().collect()) == [2, 3, 4, 6]
+    table.merge(spark.createDataFrame([(7, None, 1, t0, EDGE["r01"]), (8, "a.csv", None, t0, EDGE["r02"]), (9, "", 7, t1, None), (10, None, None, t0, EDGE["r01"])], schema), priority=1)
+    assert sorted((r.line_id, r.change) for r in table.changes().collect()) == [(2, "kept"), (4, "kept"), (8, "updated"), (9, "updated"), (10, "inserted")]
+    assert table.quarantine().count() == 0
+
+
 def test_a_stopped_merge_leaves_the_table_whole(spark, small, monkeypatch):
     table = vehicle_table(spark, small, "test-stopped")
     table.merge(_deliveries(spark).where("line_id < 6"))
