unbeaten_vehicles_by_year: compare rows in smaller blocks

Symptom: Most of the CPU time of unbeaten_vehicles_by_year went into comparing rows that one better row had already settled.
Evidence: The stage that drops beaten rows where they are read took 48 of the query's task seconds, and Python 757 s a GB; a block of 2,000 rows held a whole year of a batch, so every row was compared with every other.
Fix: Blocks hold 200 rows, so most rows meet only the few unbeaten ones of earlier blocks. The result doesn't depend on the size, and each comparison needs less memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1127 -> 454 s, shuffle 3.05 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.52 GB, longest task 56 -> 27 s, peak JVM execution memory of a task 377 -> 50 MB; at 6 GB of input CPU 5303 -> 1887 s, shuffle 18.43 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 3.12 GB, longest task 59 -> 38 s, peak JVM execution memory of a task 537 -> 201 MB; with hot keys, at 1 GB of input CPU 1041 -> 422 s, shuffle 3.03 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.52 GB, longest task 53 -> 25 s, peak JVM execution memory of a task 377 -> 50 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetseg.session import materialize, materialized
 
-BLOCK = 2_000
+BLOCK = 200
 
 
 def unbeaten(values: np.ndarray) -> np.ndarray:
